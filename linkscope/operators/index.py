@@ -82,16 +82,18 @@ def all_shard_positions(urls: DataFrame) -> DataFrame:
 
 
 def indexed_search(postings: DataFrame, urls: DataFrame, keyword: str | None,
-                   shards: Sequence[int | None] | None = None) -> DataFrame:
+                   shards: Sequence[int | None] | None = None,
+                   all_shards: DataFrame | None = None) -> DataFrame:
     """Resolve an exact keyword to urls, shard by shard in the caller's order.
 
     One row per occurrence: request_pos, shard, doc_id, url; a shard listed twice
     answers twice.  Sorted by request_pos, then doc_id.  ``shards=None`` searches every
-    shard of the index in ascending order.
+    shard of ``all_shards`` (a ``shard`` column; default: the index's shards) in
+    ascending order.
     """
     spark = postings.sparkSession
     if shards is None:
-        requested = all_shard_positions(urls)
+        requested = all_shard_positions(all_shards if all_shards is not None else urls)
         hits = term_hits(postings, keyword)
     else:
         requested = F.broadcast(request_positions(spark, shards))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkscope.operators import corpus as corpus_ops
+from linkscope.plans import corpus as corpus_sql
 from linkscope.operators import index as ops
 from linkscope.session import work_dir
 from linkscope.sources import index_store, tables
@@ -81,7 +82,8 @@ def indexed_search(spark: SparkSession, tables_dir: str, keyword: str = DEFAULT_
     index_dir = _index_all(spark, tables_dir, index_dir)
     postings = index_store.load_postings(spark, index_dir, shards)
     urls = index_store.load_urls(spark, index_dir, shards)
-    return ops.indexed_search(postings, urls, keyword, shards)
+    corpus_shards = tables.corpus_lines(spark, tables_dir).select("shard")
+    return ops.indexed_search(postings, urls, keyword, shards, corpus_shards)
 
 
 def indexed_search_with_misses(spark: SparkSession, index_dir: str, keyword: str | None,
@@ -179,3 +181,87 @@ def index_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Entries the index takes, with their record: shard, line_no, doc_id, url, tag, term."""
     return corpus_ops.index_entries(tables.corpus_lines(spark, tables_dir)) \
         .where(F.col("doc_id").isNotNull())
+
+
+# ---- reference SQL (DuckDB, over views named after the tables) -------------------
+
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("'", "''") + "'"
+
+
+_IDX = f"WITH {corpus_sql.CORPUS_FRAMING_CTES}"
+
+# Postings: one row per (shard, term, doc_id) with its entry count.
+INDEX_CORPUS_SQL = f"""{_IDX}
+SELECT shard, term, doc_id, count(*) AS tf FROM cl_entries
+WHERE doc_id IS NOT NULL GROUP BY shard, term, doc_id"""
+
+BUILD_INDEX_NESTED_SQL = f"""{_IDX}
+SELECT shard, term, list(doc_id ORDER BY doc_id) AS doc_ids FROM cl_entries
+WHERE doc_id IS NOT NULL GROUP BY shard, term"""
+
+SAVE_INDEX_SQL = f"""{_IDX},
+p AS (SELECT shard, count(*) AS postings, sum(tf) AS occurrences
+      FROM (SELECT shard, term, doc_id, count(*) AS tf FROM cl_entries
+            WHERE doc_id IS NOT NULL GROUP BY ALL) GROUP BY shard),
+u AS (SELECT shard, count(*) AS documents FROM cl_headers GROUP BY shard)
+SELECT s.shard, coalesce(p.postings, 0) AS postings, coalesce(u.documents, 0) AS documents,
+       CAST(coalesce(p.occurrences, 0) AS BIGINT) AS occurrences
+FROM (SELECT DISTINCT shard FROM corpus_lines) s
+LEFT JOIN p ON s.shard = p.shard LEFT JOIN u ON s.shard = u.shard"""
+
+LOAD_INDEX_SQL = f"""{_IDX}
+SELECT shard, term, doc_id, count(*) AS tf FROM cl_entries
+WHERE doc_id IS NOT NULL AND shard IN (3, 1) GROUP BY shard, term, doc_id"""
+
+REFRESH_INDEX_SQL = """
+SELECT r.shard, r.shard IN (SELECT shard FROM corpus_lines) AS built
+FROM (SELECT unnest([0, 1, 2]) AS shard) r"""
+
+LOOKUP_POSTINGS_SQL = f"""{_IDX}
+SELECT shard, doc_id FROM cl_entries
+WHERE doc_id IS NOT NULL AND term = {_sql_text(DEFAULT_KEYWORD)}"""
+
+INDEXED_SEARCH_SQL = f"""{_IDX},
+positions AS (SELECT shard, CAST(row_number() OVER (ORDER BY shard) - 1 AS INTEGER) AS request_pos
+              FROM (SELECT DISTINCT shard FROM corpus_lines))
+SELECT p.request_pos, e.shard, e.doc_id, e.url
+FROM cl_entries e JOIN positions p ON e.shard = p.shard
+WHERE e.doc_id IS NOT NULL AND e.term = {_sql_text(DEFAULT_KEYWORD)}"""
+
+SHARDS_WITHOUT_MATCH_SQL = f"""{_IDX}
+SELECT r.shard FROM (SELECT unnest(range(10)) AS shard) r
+WHERE r.shard NOT IN (SELECT shard FROM cl_entries
+                      WHERE doc_id IS NOT NULL AND term = {_sql_text('Straße')})"""
+
+SEARCH_COMMAND_SQL = f"""{_IDX}
+SELECT CAST(e.shard AS INTEGER) AS request_pos, e.shard, e.doc_id, e.url
+FROM cl_entries e
+WHERE e.doc_id IS NOT NULL AND e.term = {_sql_text(DEFAULT_KEYWORD)} AND e.shard IN (0, 1, 2)"""
+
+INDEX_SHARD_STATS_SQL = f"""{_IDX},
+post AS (SELECT shard, term, doc_id, count(*) AS tf FROM cl_entries
+         WHERE doc_id IS NOT NULL GROUP BY ALL),
+docs AS (SELECT h.shard, count(*) AS documents,
+                count(*) FILTER (WHERE NOT EXISTS (
+                    SELECT 1 FROM post p WHERE p.shard = h.shard AND p.doc_id = h.doc_id))
+                    AS empty_documents
+         FROM cl_headers h GROUP BY h.shard),
+agg AS (SELECT shard, count(DISTINCT term) AS terms, count(*) AS postings,
+               sum(tf) AS occurrences, max(tf) AS max_tf FROM post GROUP BY shard)
+SELECT d.shard, d.documents, d.empty_documents, coalesce(a.terms, 0) AS terms,
+       coalesce(a.postings, 0) AS postings, CAST(coalesce(a.occurrences, 0) AS BIGINT) AS occurrences,
+       coalesce(a.max_tf, 0) AS max_tf
+FROM docs d LEFT JOIN agg a ON d.shard = a.shard"""
+
+TERM_STATISTICS_SQL = f"""{_IDX}
+SELECT term, count(*) AS occurrences, count(DISTINCT (shard, doc_id)) AS documents,
+       count(DISTINCT shard) AS shards
+FROM cl_entries WHERE doc_id IS NOT NULL GROUP BY term"""
+
+TOP_TERMS_PER_SHARD_SQL = f"""{_IDX},
+occ AS (SELECT shard, term, count(*) AS occurrences FROM cl_entries
+        WHERE doc_id IS NOT NULL GROUP BY shard, term)
+SELECT shard, term, occurrences, CAST(rnk AS INTEGER) AS rank FROM (
+    SELECT *, rank() OVER (PARTITION BY shard ORDER BY occurrences DESC) AS rnk FROM occ)
+WHERE rnk <= 10"""

@@ -24,6 +24,19 @@ from linkscope.sources.text import write_ranked_tsv, write_tsv
 LIMIT = ops.DEFAULT_MAX_OUT_DEGREE
 ROUNDS = ops.DEFAULT_ROUNDS
 
+# Reported ranks are rounded to this many decimal places.  Each round sums products in
+# an order that depends on partitioning, so the last bits of a value differ between
+# runs and cluster sizes; rounding makes reports reproducible.  Stored round vectors
+# (used to resume) keep full precision.
+REPORT_DECIMALS = 10
+# Totals over all hosts add the rounding noise of many values and are reported coarser.
+TOTAL_DECIMALS = 6
+
+
+def rounded(df: DataFrame, col: str = "value") -> DataFrame:
+    """Round a reported rank column to ``REPORT_DECIMALS`` places."""
+    return df.withColumn(col, F.round(F.col(col), REPORT_DECIMALS))
+
 
 def _run_dir(spark: SparkSession, run_dir: str | None, name: str) -> str:
     return (run_dir or work_dir(spark, name)).rstrip("/")
@@ -84,7 +97,7 @@ def rank_graph(edges: DataFrame, hosts: DataFrame, run_dir: str, rounds: int = R
         matrix = stored_matrix(edges, run_dir, max_out_degree)
     else:
         matrix = spark.read.schema("dst BIGINT, src BIGINT, weight DOUBLE").parquet(matrix_path)
-    vector = iterate(matrix, run_dir, rounds)
+    vector = rounded(iterate(matrix, run_dir, rounds))
     labels = ops.dedupe_labels(hosts)
     labelled = ops.label_ranks(vector, labels)
     write_ranked_tsv(labelled, f"{run_dir}/labelled")
@@ -95,11 +108,11 @@ def rank_graph(edges: DataFrame, hosts: DataFrame, run_dir: str, rounds: int = R
 
 def final_vector(spark: SparkSession, tables_dir: str, rounds: int = ROUNDS,
                  max_out_degree: int = LIMIT, run_dir: str | None = None) -> DataFrame:
-    """Values after ``rounds`` rounds over ``host_links``: id, value."""
+    """Reported values after ``rounds`` rounds over ``host_links``: id, value."""
     run_dir = _run_dir(spark, run_dir, "power_iteration")
     edges = tables.host_links(spark, tables_dir)
     matrix = stored_matrix(edges, run_dir, max_out_degree)
-    return iterate(matrix, run_dir, rounds)
+    return rounded(iterate(matrix, run_dir, rounds))
 
 
 # ---- registered jobs -------------------------------------------------------------
@@ -147,7 +160,7 @@ def partial_products(spark: SparkSession, tables_dir: str, max_out_degree: int =
 def row_sum(spark: SparkSession, tables_dir: str, max_out_degree: int = LIMIT) -> DataFrame:
     """Row sums of the start vector's products (one round): id, value."""
     matrix = ops.transition_matrix(tables.host_links(spark, tables_dir), max_out_degree)
-    return ops.row_sum(ops.partial_products(matrix, ops.initial_vector(matrix)))
+    return rounded(ops.row_sum(ops.partial_products(matrix, ops.initial_vector(matrix))))
 
 
 def power_iteration(spark: SparkSession, tables_dir: str, rounds: int = ROUNDS,
@@ -220,7 +233,7 @@ def dangling_hosts(spark: SparkSession, tables_dir: str, rounds: int = ROUNDS,
     edges = tables.host_links(spark, tables_dir)
     run_dir = _run_dir(spark, None, "dangling_hosts")
     matrix = stored_matrix(edges, run_dir, max_out_degree)
-    vector = iterate(matrix, run_dir, rounds)
+    vector = rounded(iterate(matrix, run_dir, rounds))
     sources = matrix.select(F.col("src").alias("id")).distinct()
     hubs = ops.pruned_sources(edges, max_out_degree).select(F.col("src").alias("id"),
                                                              F.lit(True).alias("_hub"))
@@ -277,7 +290,8 @@ def rank_mass_by_round(spark: SparkSession, tables_dir: str, rounds: int = ROUND
     stored = (spark.read.schema("id BIGINT, value DOUBLE, round INT")
               .parquet(f"{run_dir}/rounds").where(F.col("round") <= rounds))
     return (stored.groupBy("round")
-            .agg(F.sum("value").alias("total"), F.count(F.lit(1)).alias("ranked"),
+            .agg(F.round(F.sum("value"), TOTAL_DECIMALS).alias("total"),
+                 F.count(F.lit(1)).alias("ranked"),
                  F.count_if(F.col("value") != 0).alias("nonzero")))
 
 
@@ -291,3 +305,103 @@ def write_tsv_round_trip(spark: SparkSession, tables_dir: str, out_dir: str | No
     write_ranked_tsv(ranked, f"{out_dir}/text", success_marker)
     back = read_ranked(spark, f"{out_dir}/text")
     return back.where(F.col("status") == KEPT).select("rank", "url")
+
+
+# ---- reference SQL (DuckDB, over views named after the tables) -------------------
+
+def round_sql(expr: str, decimals: int = REPORT_DECIMALS) -> str:
+    """DuckDB rounding of a reported value to ``decimals`` places."""
+    return f"CAST(round(CAST({expr} AS DECIMAL(38, 18)), {decimals}) AS DOUBLE)"
+
+
+def rank_ctes(links: str = "host_links", rounds: int = ROUNDS, limit: int = LIMIT) -> str:
+    """CTEs g_deg, g_matrix, g_v0 .. g_v<rounds>, g_final (reported values), g_labels
+    and g_labelled over ``links``."""
+    parts = [
+        f"g_links AS (SELECT src, dst FROM {links})",
+        "g_deg AS (SELECT src, count(*) AS d FROM g_links GROUP BY src)",
+        f"g_matrix AS (SELECT l.dst, l.src, 1.0::DOUBLE / g.d AS weight "
+        f"FROM g_links l JOIN g_deg g ON l.src = g.src WHERE g.d <= {limit})",
+        "g_v0 AS (SELECT DISTINCT dst AS id, 1.0::DOUBLE AS value FROM g_matrix)",
+    ]
+    for r in range(1, rounds + 1):
+        parts.append(
+            f"g_v{r} AS (SELECT m.dst AS id, sum(m.weight * coalesce(v.value, 0.0)) AS value "
+            f"FROM g_matrix m LEFT JOIN g_v{r - 1} v ON m.src = v.id GROUP BY m.dst)")
+    parts.append(f"g_final AS (SELECT id, {round_sql('value')} AS value FROM g_v{rounds})")
+    parts.append("g_labels AS (SELECT id, max(host) AS host FROM hosts GROUP BY id)")
+    parts.append(
+        "g_labelled AS (SELECT v.value AS rank, l.host AS url, coalesce(v.id, l.id) AS id "
+        "FROM g_final v FULL OUTER JOIN g_labels l ON v.id = l.id)")
+    return ",\n".join(parts)
+
+
+_G = f"WITH {rank_ctes()}"
+
+OUT_DEGREE_SQL = "SELECT src, count(*) AS out_degree FROM host_links GROUP BY src"
+
+IN_DEGREE_SQL = """SELECT dst, count(*) AS in_degree, count(DISTINCT src) AS sources
+FROM host_links GROUP BY dst"""
+
+PRUNE_HUBS_SQL = f"""{_G}
+SELECT l.src, l.dst FROM host_links l JOIN g_deg g ON l.src = g.src WHERE g.d <= {LIMIT}"""
+
+TRANSITION_MATRIX_SQL = f"{_G}\nSELECT dst, src, weight FROM g_matrix"
+
+INITIAL_VECTOR_SQL = f"{_G}\nSELECT id, value FROM g_v0"
+
+PARTIAL_PRODUCTS_SQL = f"""{_G}
+SELECT m.dst AS id, m.weight * coalesce(v.value, 0.0) AS value
+FROM g_matrix m LEFT JOIN g_v0 v ON m.src = v.id"""
+
+ROW_SUM_SQL = f"{_G}\nSELECT id, {round_sql('value')} AS value FROM g_v1"
+
+POWER_ITERATION_SQL = f"{_G}\nSELECT id, value FROM g_final"
+
+LABEL_RANKS_SQL = f"{_G}\nSELECT rank, url FROM g_labelled"
+
+DROP_UNRANKED_SQL = f"""{_G}
+SELECT rank, url FROM g_labelled WHERE rank IS NOT NULL AND url IS NOT NULL AND url <> ''"""
+
+RANK_HOSTS_SQL = DROP_UNRANKED_SQL
+
+WRITE_TSV_SQL = DROP_UNRANKED_SQL
+
+TOP_RANKED_HOSTS_SQL = f"""{_G}
+SELECT CAST(row_number() OVER (ORDER BY rank DESC, url ASC) AS INTEGER) AS position, rank, url
+FROM g_labelled WHERE rank IS NOT NULL AND url IS NOT NULL AND url <> ''
+ORDER BY rank DESC, url ASC LIMIT 100"""
+
+DEDUPE_HOST_LABELS_SQL = "SELECT id, max(host) AS host FROM hosts GROUP BY id"
+
+LABEL_CONFLICTS_SQL = """SELECT id, list(host ORDER BY host) AS labels, max(host) AS chosen
+FROM (SELECT DISTINCT id, host FROM hosts) GROUP BY id HAVING count(*) >= 2"""
+
+PRUNED_HUBS_REPORT_SQL = f"""{_G}
+SELECT g.src, g.d AS out_degree, l.host FROM g_deg g LEFT JOIN g_labels l ON g.src = l.id
+WHERE g.d > {LIMIT}"""
+
+DANGLING_HOSTS_SQL = f"""{_G}
+SELECT v.id, v.value AS rank, coalesce(g.d > {LIMIT}, FALSE) AS pruned
+FROM g_final v LEFT JOIN g_deg g ON v.id = g.src
+WHERE v.id NOT IN (SELECT src FROM g_matrix)"""
+
+UNRANKED_HOSTS_SQL = f"""{_G}
+SELECT l.id, l.host, (SELECT count(*) FROM host_links h WHERE h.dst = l.id) AS in_links
+FROM g_labels l WHERE l.id NOT IN (SELECT dst FROM g_matrix)"""
+
+UNLABELED_RANKED_IDS_SQL = f"""{_G}
+SELECT v.id, v.value AS rank FROM g_final v
+WHERE v.id NOT IN (SELECT id FROM hosts WHERE host <> '')"""
+
+HOST_LINK_PROFILE_SQL = f"""{_G},
+ids AS (SELECT id FROM hosts UNION SELECT src FROM host_links UNION SELECT dst FROM host_links),
+ins AS (SELECT dst, count(*) AS n FROM host_links GROUP BY dst)
+SELECT i.id, l.host, coalesce(g.d, 0) AS out_degree, coalesce(n.n, 0) AS in_degree,
+       coalesce(g.d, 0) > {LIMIT} AS pruned, v.value AS rank
+FROM ids i LEFT JOIN g_labels l ON i.id = l.id LEFT JOIN g_deg g ON i.id = g.src
+LEFT JOIN ins n ON i.id = n.dst LEFT JOIN g_final v ON i.id = v.id"""
+
+RANK_MASS_BY_ROUND_SQL = f"{_G}\n" + "\nUNION ALL\n".join(
+    f"SELECT CAST({r} AS INTEGER) AS round, {round_sql('sum(value)', TOTAL_DECIMALS)} AS total, count(*) AS ranked, "
+    f"count(*) FILTER (WHERE value <> 0) AS nonzero FROM g_v{r}" for r in range(ROUNDS + 1))
