@@ -320,13 +320,13 @@ def rank_ctes(links: str = "host_links", rounds: int = ROUNDS, limit: int = LIMI
     parts = [
         f"g_links AS (SELECT src, dst FROM {links})",
         "g_deg AS (SELECT src, count(*) AS d FROM g_links GROUP BY src)",
-        f"g_matrix AS (SELECT l.dst, l.src, 1.0::DOUBLE / g.d AS weight "
+        f"g_matrix AS MATERIALIZED (SELECT l.dst, l.src, 1.0::DOUBLE / g.d AS weight "
         f"FROM g_links l JOIN g_deg g ON l.src = g.src WHERE g.d <= {limit})",
         "g_v0 AS (SELECT DISTINCT dst AS id, 1.0::DOUBLE AS value FROM g_matrix)",
     ]
     for r in range(1, rounds + 1):
         parts.append(
-            f"g_v{r} AS (SELECT m.dst AS id, sum(m.weight * coalesce(v.value, 0.0)) AS value "
+            f"g_v{r} AS MATERIALIZED (SELECT m.dst AS id, sum(m.weight * coalesce(v.value, 0.0)) AS value "
             f"FROM g_matrix m LEFT JOIN g_v{r - 1} v ON m.src = v.id GROUP BY m.dst)")
     parts.append(f"g_final AS (SELECT id, {round_sql('value')} AS value FROM g_v{rounds})")
     parts.append("g_labels AS (SELECT id, max(host) AS host FROM hosts GROUP BY id)")
