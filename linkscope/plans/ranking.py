@@ -115,6 +115,25 @@ def final_vector(spark: SparkSession, tables_dir: str, rounds: int = ROUNDS,
     return rounded(iterate(matrix, run_dir, rounds))
 
 
+def resume_power_iteration(spark: SparkSession, run_dir: str, rounds: int = ROUNDS) -> DataFrame:
+    """Finish a stopped ranking run: continue after its last completely written round
+    with its stored matrix and return the reported values after ``rounds`` rounds."""
+    run_dir = run_dir.rstrip("/")
+    matrix = spark.read.schema("dst BIGINT, src BIGINT, weight DOUBLE").parquet(f"{run_dir}/matrix")
+    return rounded(iterate(matrix, run_dir, rounds))
+
+
+def sorted_ranks_from_text(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
+    """Read labelled rank text, drop rows without a rank or label, sort ascending and
+    write the sorted rank<TAB>url text to ``<out_dir>/sorted``."""
+    from linkscope.sources.text import keep_and_quarantine, read_ranked
+
+    ranked = keep_and_quarantine(read_ranked(spark, path), ["rank", "url"], f"{out_dir}/quarantine")
+    result = ops.sort_ranks(ops.drop_unranked(ranked))
+    write_ranked_tsv(result, f"{out_dir}/sorted")
+    return result
+
+
 # ---- registered jobs -------------------------------------------------------------
 
 def out_degree(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,6 +18,8 @@ field and is skipped, and ``"1  2"`` has three fields.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,6 +100,14 @@ def invalid(parsed: DataFrame, *cols: str) -> DataFrame:
     return parsed.where(F.col("status") == INVALID).select(*cols)
 
 
+def keep_and_quarantine(parsed: DataFrame, kept_cols: Sequence[str], quarantine_path: str,
+                        context_cols: Sequence[str] = ("line",)) -> DataFrame:
+    """Write the invalid lines (with their context columns) to ``quarantine_path`` and
+    return the kept rows; the job goes on however many lines are bad."""
+    invalid(parsed, *context_cols).write.mode("errorifexists").parquet(quarantine_path)
+    return kept(parsed, *kept_cols)
+
+
 def status_counts(parsed: DataFrame) -> DataFrame:
     """One row: kept, skipped and invalid line counts."""
     return parsed.agg(*[F.count_if(F.col("status") == s).alias(s)
