@@ -88,12 +88,19 @@ def attribute_to_headers(rows: DataFrame, block_lines: int = BLOCK_LINES) -> Dat
         "*",
         F.sum(hdr.cast("long")).over(in_block).alias("_in_n"),
         F.last(F.when(hdr, F.col("url")), ignorenulls=True).over(in_block).alias("_in_url"))
-    # The per-block summary (header count, last header url) is a map-side partial
-    # aggregate over the header rows only, so it shuffles one small row per block and
-    # task; the full rows are shuffled once, for the window.
-    per_block = blocked.where(hdr).groupBy("shard", "_block").agg(
+    # Per-block summary: header count and last header url come from a map-side partial
+    # aggregate over the header rows only (one small row per block and task).  Blocks
+    # without a header still need a row to inherit from earlier blocks, so the block
+    # range of every shard (a hash aggregate of one number per shard and task) is
+    # expanded into a dense list of blocks, which has a few rows per shard.
+    header_blocks = blocked.where(hdr).groupBy("shard", "_block").agg(
         F.count(F.lit(1)).alias("_n"),
         F.max_by("url", "line_no").alias("_last_url"))
+    block_range = blocked.groupBy("shard").agg(F.max("_block").alias("_max_block"))
+    all_blocks = block_range.select(
+        "shard", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_max_block"))).alias("_block"))
+    per_block = all_blocks.join(header_blocks, ["shard", "_block"], "left") \
+        .withColumn("_n", F.coalesce("_n", F.lit(0)))
     earlier = (Window.partitionBy("shard").orderBy("_block")
                .rowsBetween(Window.unboundedPreceding, -1))
     carry = per_block.select(

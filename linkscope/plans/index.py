@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,16 +12,26 @@ from pyspark.sql import functions as F
 from linkscope.operators import corpus as corpus_ops
 from linkscope.plans import corpus as corpus_sql
 from linkscope.operators import index as ops
-from linkscope.session import work_dir
+from linkscope.session import ensure_checkpoint_dir, work_dir
 from linkscope.sources import index_store, tables
 
 DEFAULT_KEYWORD = "colydensul"
 
 
+def default_index_dir(spark: SparkSession, tables_dir: str) -> str:
+    """The shared index location of a table folder, below the checkpoint folder.
+
+    Searches over the same corpus reuse it: each builds only the shards that lack a
+    finished index, as ``refresh_index`` does.
+    """
+    key = hashlib.sha1(os.path.abspath(tables_dir).encode("utf-8")).hexdigest()[:16]
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/index-{key}"
+
+
 def _index_all(spark: SparkSession, tables_dir: str, index_dir: str | None,
                shards: Sequence[int | None] | None = None) -> str:
     """Make sure the index of the given shards (all when None) exists; return its folder."""
-    index_dir = index_dir or work_dir(spark, "index")
+    index_dir = index_dir or default_index_dir(spark, tables_dir)
     lines = tables.corpus_lines(spark, tables_dir)
     wanted = shards if shards is not None else index_store.shards_with_lines(lines, None)
     index_store.refresh_index(lines, index_dir, wanted)

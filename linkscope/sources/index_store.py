@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -109,12 +110,20 @@ def save_index(lines: DataFrame, index_dir: str, shards: Iterable[int | None] |
                                     schemas.INDEX_MARKERS)
     _overwrite_shards(pending.repartition(1), p["markers"])
 
-    postings = build_postings(chosen, block_lines)
-    _overwrite_shards(postings.repartitionByRange(n, "shard", "term")
-                      .sortWithinPartitions("shard", "term", "doc_id"), p["postings"])
-    urls = document_urls(chosen, block_lines)
-    _overwrite_shards(urls.repartitionByRange(n, "shard", "doc_id")
-                      .sortWithinPartitions("shard", "doc_id"), p["urls"])
+    # Range partitioning samples its input before the write; persisting the input
+    # keeps that sample from recomputing the whole index build.
+    postings = build_postings(chosen, block_lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _overwrite_shards(postings.repartitionByRange(n, "shard", "term")
+                          .sortWithinPartitions("shard", "term", "doc_id"), p["postings"])
+    finally:
+        postings.unpersist()
+    urls = document_urls(chosen, block_lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _overwrite_shards(urls.repartitionByRange(n, "shard", "doc_id")
+                          .sortWithinPartitions("shard", "doc_id"), p["urls"])
+    finally:
+        urls.unpersist()
 
     stored_postings = (spark.read.schema(schemas.POSTINGS).parquet(p["postings"])
                        .where(F.col("shard").isin(written))
