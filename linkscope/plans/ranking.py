@@ -24,18 +24,23 @@ from linkscope.sources.text import write_ranked_tsv, write_tsv
 LIMIT = ops.DEFAULT_MAX_OUT_DEGREE
 ROUNDS = ops.DEFAULT_ROUNDS
 
-# Reported ranks are rounded to this many decimal places.  Each round sums products in
-# an order that depends on partitioning, so the last bits of a value differ between
-# runs and cluster sizes; rounding makes reports reproducible.  Stored round vectors
-# (used to resume) keep full precision.
-REPORT_DECIMALS = 10
-# Totals over all hosts add the rounding noise of many values and are reported coarser.
-TOTAL_DECIMALS = 6
+# Reported ranks keep this many significant digits.  Each round sums products in an
+# order that depends on partitioning, so the last bits of a value differ between runs
+# and cluster sizes (relative differences around 1e-15); rounding to 8 significant
+# digits makes reports reproducible while keeping small ranks distinct from zero.
+# Stored round vectors (used to resume) keep full precision.
+REPORT_DIGITS = 8
+
+
+def significant(col: str):
+    """A double rounded to ``REPORT_DIGITS`` significant digits (NULL stays NULL)."""
+    text = F.format_string(f"%.{REPORT_DIGITS - 1}e", F.col(col))
+    return F.when(F.col(col).isNotNull(), text.try_cast("double"))
 
 
 def rounded(df: DataFrame, col: str = "value") -> DataFrame:
-    """Round a reported rank column to ``REPORT_DECIMALS`` places."""
-    return df.withColumn(col, F.round(F.col(col), REPORT_DECIMALS))
+    """Round a reported rank column to ``REPORT_DIGITS`` significant digits."""
+    return df.withColumn(col, significant(col))
 
 
 def _run_dir(spark: SparkSession, run_dir: str | None, name: str) -> str:
@@ -309,9 +314,9 @@ def rank_mass_by_round(spark: SparkSession, tables_dir: str, rounds: int = ROUND
     stored = (spark.read.schema("id BIGINT, value DOUBLE, round INT")
               .parquet(f"{run_dir}/rounds").where(F.col("round") <= rounds))
     return (stored.groupBy("round")
-            .agg(F.round(F.sum("value"), TOTAL_DECIMALS).alias("total"),
-                 F.count(F.lit(1)).alias("ranked"),
-                 F.count_if(F.col("value") != 0).alias("nonzero")))
+            .agg(F.sum("value").alias("total"), F.count(F.lit(1)).alias("ranked"),
+                 F.count_if(F.col("value") != 0).alias("nonzero"))
+            .withColumn("total", significant("total")))
 
 
 def write_tsv_round_trip(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -328,9 +333,9 @@ def write_tsv_round_trip(spark: SparkSession, tables_dir: str, out_dir: str | No
 
 # ---- reference SQL (DuckDB, over views named after the tables) -------------------
 
-def round_sql(expr: str, decimals: int = REPORT_DECIMALS) -> str:
-    """DuckDB rounding of a reported value to ``decimals`` places."""
-    return f"CAST(round(CAST({expr} AS DECIMAL(38, 18)), {decimals}) AS DOUBLE)"
+def round_sql(expr: str) -> str:
+    """DuckDB rounding of a reported value to ``REPORT_DIGITS`` significant digits."""
+    return f"CAST(printf('%.{REPORT_DIGITS - 1}e', {expr}) AS DOUBLE)"
 
 
 def rank_ctes(links: str = "host_links", rounds: int = ROUNDS, limit: int = LIMIT) -> str:
@@ -422,5 +427,5 @@ FROM ids i LEFT JOIN g_labels l ON i.id = l.id LEFT JOIN g_deg g ON i.id = g.src
 LEFT JOIN ins n ON i.id = n.dst LEFT JOIN g_final v ON i.id = v.id"""
 
 RANK_MASS_BY_ROUND_SQL = f"{_G}\n" + "\nUNION ALL\n".join(
-    f"SELECT CAST({r} AS INTEGER) AS round, {round_sql('sum(value)', TOTAL_DECIMALS)} AS total, count(*) AS ranked, "
+    f"SELECT CAST({r} AS INTEGER) AS round, {round_sql('sum(value)')} AS total, count(*) AS ranked, "
     f"count(*) FILTER (WHERE value <> 0) AS nonzero FROM g_v{r}" for r in range(ROUNDS + 1))
