@@ -14,9 +14,10 @@ Scale notes:
   set of pruned sources, which adaptive execution broadcasts once its measured size is
   below the broadcast threshold.  After pruning every source has at most ``limit``
   rows, so the per-source weight window has bounded partitions.
-* The matrix is hash-partitioned by ``src`` once and persisted.  Each round only the
-  vector (one row per host) is shuffled to meet it; the products are summed with a
-  partial aggregate on ``dst``.
+* The matrix is hash-partitioned and sorted by ``src`` once and persisted.  Each round
+  only the vector (one row per host) is shuffled to meet it (or broadcast, when adaptive
+  execution measures it small enough); the products are summed with a partial aggregate
+  on ``dst``.
 """
 
 from __future__ import annotations
@@ -78,12 +79,14 @@ def sum_vector(vector: DataFrame) -> DataFrame:
     return vector.groupBy("id").agg(F.sum("value").alias("value"))
 
 
-def partial_products(matrix: DataFrame, vector: DataFrame) -> DataFrame:
+def partial_products(matrix: DataFrame, vector: DataFrame, unique_ids: bool = False) -> DataFrame:
     """One product per matrix row: id = dst, value = weight * x[src] (0.0 if absent).
 
-    Zero products are kept so every matrix destination appears in the row sums.
+    Repeated ids of ``vector`` are summed first unless ``unique_ids`` says there are
+    none.  Zero products are kept so every matrix destination appears in the row sums.
     """
-    x = sum_vector(vector).withColumnRenamed("id", "_src").withColumnRenamed("value", "_x")
+    x = vector if unique_ids else sum_vector(vector)
+    x = x.select(F.col("id").alias("_src"), F.col("value").alias("_x"))
     joined = matrix.join(x, matrix["src"] == x["_src"], "left")
     return joined.select(F.col("dst").alias("id"),
                          (F.col("weight") * F.coalesce(F.col("_x"), F.lit(0.0))).alias("value"))
@@ -94,9 +97,9 @@ def row_sum(products: DataFrame) -> DataFrame:
     return products.groupBy("id").agg(F.sum("value").alias("value"))
 
 
-def multiply(matrix: DataFrame, vector: DataFrame) -> DataFrame:
+def multiply(matrix: DataFrame, vector: DataFrame, unique_ids: bool = False) -> DataFrame:
     """One sparse matrix-vector product (partial products, then row sums)."""
-    return row_sum(partial_products(matrix, vector))
+    return row_sum(partial_products(matrix, vector, unique_ids))
 
 
 def _write_round(vector: DataFrame, path: str) -> DataFrame:
@@ -122,12 +125,14 @@ def power_iteration(matrix: DataFrame, vector: DataFrame, rounds: int = DEFAULT_
     """
     spark: SparkSession = matrix.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    m = (matrix.select("dst", "src", "weight").repartition(n, "src")
+    # Partitioned and sorted by src once: every round's join then reads the cached
+    # matrix as it is (no exchange, no sort) and only the vector moves.
+    m = (matrix.select("dst", "src", "weight").repartition(n, "src").sortWithinPartitions("src")
          .persist(StorageLevel.MEMORY_AND_DISK))
     try:
         x = sum_vector(vector)
         for r in range(start_round + 1, rounds + 1):
-            x = multiply(m, x)
+            x = multiply(m, x, unique_ids=True)
             if rounds_dir:
                 x = _write_round(x, round_path(rounds_dir, r))
             else:
