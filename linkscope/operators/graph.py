@@ -13,7 +13,7 @@ Scale notes:
 * Sources above the out-degree limit are removed with an anti join against the small
   set of pruned sources, which adaptive execution broadcasts once its measured size is
   below the broadcast threshold.  After pruning every source has at most ``limit``
-  rows, so the per-source weight window has bounded partitions.
+  rows, so the join that attaches 1/out-degree has bounded keys.
 * The matrix is hash-partitioned and sorted by ``src`` once and persisted.  Each round
   only the vector (one row per host) is shuffled to meet it (or broadcast, when adaptive
   execution measures it small enough); the products are summed with a partial aggregate
@@ -53,19 +53,20 @@ def prune_hubs(edges: DataFrame, max_out_degree: int = DEFAULT_MAX_OUT_DEGREE) -
     return edges.join(hubs, "src", "left_anti").select("src", "dst")
 
 
-def transition_matrix(edges: DataFrame, max_out_degree: int = DEFAULT_MAX_OUT_DEGREE,
-                      partitions: int | None = None) -> DataFrame:
+def transition_matrix(edges: DataFrame, max_out_degree: int = DEFAULT_MAX_OUT_DEGREE) -> DataFrame:
     """Sparse column-stochastic matrix: one row (dst, src, 1/out_degree(src)) per kept link.
 
-    The result is hash-partitioned by ``src``, the key every round of the power
-    iteration joins on.
+    Hub rows are removed first (anti join with the small pruned set), so in the join
+    with the degrees every source key has at most ``max_out_degree`` rows; when the
+    degree table is small, adaptive execution broadcasts it and the links are never
+    shuffled.
     """
-    kept = prune_hubs(edges, max_out_degree)
-    if partitions:
-        kept = kept.repartition(partitions, "src")
-    per_src = Window.partitionBy("src")
-    return kept.select("dst", "src",
-                       (F.lit(1.0) / F.count(F.lit(1)).over(per_src)).alias("weight"))
+    degrees = out_degree(edges)
+    hubs = degrees.where(F.col("out_degree") > F.lit(max_out_degree)).select("src")
+    kept = edges.join(hubs, "src", "left_anti")
+    weights = degrees.where(F.col("out_degree") <= F.lit(max_out_degree))
+    return kept.join(weights, "src", "inner").select(
+        "dst", "src", (F.lit(1.0) / F.col("out_degree")).alias("weight"))
 
 
 def initial_vector(matrix: DataFrame) -> DataFrame:

@@ -13,7 +13,34 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from linkscope.operators.corpus import BLOCK_LINES, index_entries, number_documents
+from linkscope.operators.corpus import (
+    BLOCK_LINES,
+    attribute_to_headers,
+    classify_lines,
+    is_entry,
+    is_header,
+    number_documents,
+)
+
+
+def index_rows(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+    """Headers and entries of raw lines with their record: shard, line_no, kind, doc_id,
+    url, term.  Both the postings and the url lists are derived from it."""
+    rows = (classify_lines(lines).where(is_header() | is_entry())
+            .select("shard", "line_no", "kind", "url", "term"))
+    return attribute_to_headers(rows, block_lines)
+
+
+def postings_of(attributed: DataFrame) -> DataFrame:
+    """Postings (shard, term, doc_id, tf) of attributed index rows."""
+    return (attributed.where(is_entry() & F.col("doc_id").isNotNull())
+            .groupBy("shard", "term", "doc_id")
+            .agg(F.count(F.lit(1)).alias("tf")))
+
+
+def urls_of(attributed: DataFrame) -> DataFrame:
+    """Url lists (shard, doc_id, url) of attributed index rows."""
+    return attributed.where(is_header()).select("shard", "doc_id", "url")
 
 
 def build_postings(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
@@ -22,9 +49,7 @@ def build_postings(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFram
     Every entry attributed to a record counts, whatever its tag; terms are exact (case,
     inner spaces and Unicode form matter; the empty term is a term).
     """
-    return (index_entries(lines, block_lines)
-            .groupBy("shard", "term", "doc_id")
-            .agg(F.count(F.lit(1)).alias("tf")))
+    return postings_of(index_rows(lines, block_lines))
 
 
 def document_urls(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from linkscope import schemas
 from linkscope.operators.corpus import BLOCK_LINES, select_shards
-from linkscope.operators.index import build_postings, document_urls
+from linkscope.operators.index import index_rows, postings_of, urls_of
 
 
 def _paths(index_dir: str) -> dict[str, str]:
@@ -110,21 +110,18 @@ def save_index(lines: DataFrame, index_dir: str, shards: Iterable[int | None] |
                                     schemas.INDEX_MARKERS)
     _overwrite_shards(pending.repartition(1), p["markers"])
 
-    # Range partitioning samples its input before the write; persisting the input
-    # keeps that sample from recomputing the whole index build.
-    postings = build_postings(chosen, block_lines).persist(StorageLevel.MEMORY_AND_DISK)
+    # Postings and urls come from one framing pass over the chosen shards, kept for
+    # the two writes (and the samples their range partitioning takes).
+    attributed = index_rows(chosen, block_lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        postings = postings_of(attributed)
         _overwrite_shards(postings.repartitionByRange(n, "shard", "term")
                           .sortWithinPartitions("shard", "term", "doc_id"), p["postings"])
-    finally:
-        postings.unpersist()
-    urls = document_urls(chosen, block_lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+        urls = urls_of(attributed)
         _overwrite_shards(urls.repartitionByRange(n, "shard", "doc_id")
                           .sortWithinPartitions("shard", "doc_id"), p["urls"])
     finally:
-        urls.unpersist()
-
+        attributed.unpersist()
     stored_postings = (spark.read.schema(schemas.POSTINGS).parquet(p["postings"])
                        .where(F.col("shard").isin(written))
                        .groupBy("shard").agg(F.count(F.lit(1)).alias("postings"),

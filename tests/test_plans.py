@@ -80,10 +80,11 @@ def test_matrix_is_not_shuffled_inside_the_loop(spark, scratch):
         cached.unpersist()
 
 
-def test_hub_links_are_dropped_before_the_weight_window(spark):
+def test_hub_links_are_dropped_before_the_weight_join(spark):
     m = graph.transition_matrix(tables.host_links(spark, data_dir("sf0.001")))
     m.collect()
     text = _plan(m)
     anti = text.find("LeftAnti")
-    window = text.find("Window")
-    assert anti > window > -1   # in the printed tree the anti join sits below the window
+    inner = text.find("Inner")
+    assert anti > inner > -1   # in the printed tree the anti join sits below the weight join
+    assert "Window" not in text
