@@ -23,6 +23,7 @@ JOBS = {
     "indexed_search": index.indexed_search,
     "shards_without_match": index.shards_without_match,
     "index_shard_stats": index.index_shard_stats,
+    "ranked_indexed_search": index.ranked_indexed_search,
     "term_statistics": index.term_statistics,
     "top_terms_per_shard": index.top_terms_per_shard,
     "keyword_search": search.keyword_search,
@@ -53,6 +54,7 @@ JOBS = {
     "unlabeled_ranked_ids": ranking.unlabeled_ranked_ids,
     "host_link_profile": ranking.host_link_profile,
     "rank_mass_by_round": ranking.rank_mass_by_round,
+    "rank_convergence": ranking.rank_convergence,
     "write_tsv": ranking.write_tsv_round_trip,
     "read_edges": feed.read_edges,
     "feed_daily_counts": feed.feed_daily_counts,

@@ -171,8 +171,9 @@ def top_terms_per_shard(postings: DataFrame, k: int = 10) -> DataFrame:
     """Most frequent exact terms per shard, ties at the cut kept: shard, term,
     occurrences, rank (1 + terms of the shard with more occurrences)."""
     per_term = postings.groupBy("shard", "term").agg(F.sum("tf").alias("occurrences"))
-    # The filter on rank lets Spark insert a per-partition group limit before the
-    # shuffle by shard, so only each task's local top-k candidates of a shard travel.
+    # Occurrences are a partial aggregate, so a shard's window input is its distinct
+    # terms, not its entries; the rank filter becomes a group limit inside the window,
+    # so only the top rows of each shard are kept while ranking.
     order = Window.partitionBy("shard").orderBy(F.col("occurrences").desc())
     ranked = per_term.withColumn("rank", F.rank().over(order).cast("int"))
     return ranked.where(F.col("rank") <= k).select("shard", "term", "occurrences", "rank")

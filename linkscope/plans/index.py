@@ -121,6 +121,25 @@ def shards_without_match(spark: SparkSession, tables_dir: str, keyword: str = "S
                                     keyword, list(shards))
 
 
+def ranked_indexed_search(spark: SparkSession, tables_dir: str, keyword: str = DEFAULT_KEYWORD,
+                          index_dir: str | None = None) -> DataFrame:
+    """Exact-keyword hits of the stored index ordered by the link rank of their host:
+    shard, doc_id, url, host, rank (rank descending, NULL last, then url)."""
+    from linkscope.plans.ranking import rank_hosts
+    from linkscope.plans.search import url_host
+
+    index_dir = _index_all(spark, tables_dir, index_dir)
+    postings = index_store.load_postings(spark, index_dir)
+    urls = index_store.load_urls(spark, index_dir)
+    hits = ops.expand_tf(ops.term_hits(postings, keyword).join(urls, ["shard", "doc_id"]),
+                         "shard", "doc_id", "url").withColumn("host", url_host())
+    ranks = (rank_hosts(spark, tables_dir).groupBy(F.col("url").alias("_label"))
+             .agg(F.max("rank").alias("rank")))
+    return (hits.join(ranks, hits["host"] == ranks["_label"], "left")
+            .select("shard", "doc_id", "url", "host", "rank")
+            .orderBy(F.col("rank").desc_nulls_last(), F.col("url").asc_nulls_last()))
+
+
 def index_shard_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per shard: documents, empty documents, terms, postings, occurrences, max tf."""
     lines = tables.corpus_lines(spark, tables_dir)
@@ -277,3 +296,18 @@ occ AS (SELECT shard, term, count(*) AS occurrences FROM cl_entries
 SELECT shard, term, occurrences, CAST(rnk AS INTEGER) AS rank FROM (
     SELECT *, rank() OVER (PARTITION BY shard ORDER BY occurrences DESC) AS rnk FROM occ)
 WHERE rnk <= 10"""
+
+
+def _ranked_indexed_search_sql() -> str:
+    from linkscope.plans import ranking as ranking_sql
+    return f"""{_IDX},
+{ranking_sql.rank_ctes()},
+ranks AS (SELECT url AS label, max(rank) AS rank FROM g_labelled
+          WHERE rank IS NOT NULL AND url IS NOT NULL AND url <> '' GROUP BY url),
+hits AS (SELECT shard, doc_id, url, CASE WHEN strpos(url, '://') > 0
+                                          THEN regexp_extract(url, '://([^/?]*)', 1) END AS host
+         FROM cl_entries WHERE doc_id IS NOT NULL AND term = {_sql_text(DEFAULT_KEYWORD)})
+SELECT h.shard, h.doc_id, h.url, h.host, r.rank FROM hits h LEFT JOIN ranks r ON h.host = r.label"""
+
+
+RANKED_INDEXED_SEARCH_SQL = _ranked_indexed_search_sql()

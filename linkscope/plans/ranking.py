@@ -319,6 +319,28 @@ def rank_mass_by_round(spark: SparkSession, tables_dir: str, rounds: int = ROUND
             .withColumn("total", significant("total")))
 
 
+def rank_convergence(spark: SparkSession, tables_dir: str, rounds: int = ROUNDS,
+                     max_out_degree: int = LIMIT) -> DataFrame:
+    """How much the rank vector still changes in each round: round, max_change,
+    total_change (absolute differences to the previous round over all ranked hosts).
+
+    Reads the stored round vectors; each round is a join of two vectors on id.
+    """
+    run_dir = _run_dir(spark, None, "rank_convergence")
+    matrix = stored_matrix(tables.host_links(spark, tables_dir), run_dir, max_out_degree)
+    iterate(matrix, run_dir, rounds)
+    stored = (spark.read.schema("id BIGINT, value DOUBLE, round INT")
+              .parquet(f"{run_dir}/rounds").where(F.col("round") <= rounds))
+    previous = stored.select("id", (F.col("round") + 1).alias("round"),
+                             F.col("value").alias("_prev"))
+    change = F.abs(F.col("value") - F.col("_prev"))
+    per_round = (stored.where(F.col("round") >= 1).join(previous, ["id", "round"], "inner")
+                 .groupBy("round").agg(F.max(change).alias("max_change"),
+                                       F.sum(change).alias("total_change")))
+    return (per_round.withColumn("max_change", significant("max_change"))
+            .withColumn("total_change", significant("total_change")))
+
+
 def write_tsv_round_trip(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                          success_marker: bool = True) -> DataFrame:
     """Write the sorted ranks as rank<TAB>url text and read them back with the ranked reader."""
@@ -429,3 +451,8 @@ LEFT JOIN ins n ON i.id = n.dst LEFT JOIN g_final v ON i.id = v.id"""
 RANK_MASS_BY_ROUND_SQL = f"{_G}\n" + "\nUNION ALL\n".join(
     f"SELECT CAST({r} AS INTEGER) AS round, {round_sql('sum(value)')} AS total, count(*) AS ranked, "
     f"count(*) FILTER (WHERE value <> 0) AS nonzero FROM g_v{r}" for r in range(ROUNDS + 1))
+
+RANK_CONVERGENCE_SQL = f"{_G}\n" + "\nUNION ALL\n".join(
+    f"SELECT CAST({r} AS INTEGER) AS round, {round_sql('max(abs(c.value - p.value))')} AS max_change, "
+    f"{round_sql('sum(abs(c.value - p.value))')} AS total_change "
+    f"FROM g_v{r} c JOIN g_v{r - 1} p ON c.id = p.id" for r in range(1, ROUNDS + 1))
