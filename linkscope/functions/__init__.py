@@ -2,7 +2,6 @@
 
 from linkscope.functions.text import (
     case_fold,
-    first_fields,
     is_upper_tag,
     java_double_string,
     parse_double,

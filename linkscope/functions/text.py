@@ -45,11 +45,6 @@ def split_dropping_trailing(col: Column | str, sep: str) -> Column:
     return F.split(F.regexp_replace(c, escaped + "+\\z", ""), escaped)
 
 
-def first_fields(parts: Column, n: int) -> list[Column]:
-    """The first ``n`` elements of an array, NULL where missing (never raising)."""
-    return [F.get(parts, i) for i in range(n)]
-
-
 def parse_long(col: Column | str) -> Column:
     """Parse a decimal 64-bit integer strictly; NULL for anything else (incl. overflow)."""
     c = F.col(col) if isinstance(col, str) else col

@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkscope.operators import corpus as corpus_ops
 from linkscope.plans import corpus as corpus_sql
 from linkscope.operators import index as ops
 from linkscope.session import ensure_checkpoint_dir, work_dir
@@ -208,12 +207,6 @@ def load_urls(spark: SparkSession, tables_dir: str, shards: Sequence[int | None]
     return index_store.load_urls(spark, index_dir, shards)
 
 
-def index_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Entries the index takes, with their record: shard, line_no, doc_id, url, tag, term."""
-    return corpus_ops.index_entries(tables.corpus_lines(spark, tables_dir)) \
-        .where(F.col("doc_id").isNotNull())
-
-
 # ---- reference SQL (DuckDB, over views named after the tables) -------------------
 
 def _sql_text(value: str) -> str:

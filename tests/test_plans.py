@@ -3,7 +3,6 @@
 import re
 
 from pyspark import StorageLevel
-from pyspark.sql import functions as F
 
 from conftest import data_dir
 from linkscope.operators import corpus, graph, search
