@@ -14,11 +14,6 @@ sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 from linkscope.session import build_session
 
 
-def data_dir(scale: str) -> str:
-    """A table folder (sf0.001, sf0.01, sf0.1, odd) below TEST_DATA_DIR."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", shuffle_partitions=4, app_name="linkscope-tests")
@@ -31,9 +26,3 @@ def spark():
 def scratch():
     """A new empty folder for one test's outputs."""
     return tempfile.mkdtemp(prefix="linkscope-test-")
-
-
-def lines_df(spark, shards: dict[int, list[str]]):
-    """A corpus_lines table built from literal shard texts."""
-    rows = [(s, i, line) for s, ls in shards.items() for i, line in enumerate(ls)]
-    return spark.createDataFrame(rows, "shard INT, line_no BIGINT, line STRING")

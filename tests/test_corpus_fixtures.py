@@ -5,7 +5,7 @@ The hosts and terms below are made up for the tests.
 
 from pyspark.sql import functions as F
 
-from conftest import lines_df
+from support import lines_df
 from linkscope.operators import corpus, index, search
 
 SHARD0 = [

@@ -5,7 +5,7 @@ import shutil
 
 from pyspark.sql import functions as F
 
-from conftest import lines_df
+from support import lines_df
 from linkscope.operators import index
 from linkscope.sources import index_store
 

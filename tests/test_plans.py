@@ -4,7 +4,7 @@ import re
 
 from pyspark import StorageLevel
 
-from conftest import data_dir
+from support import data_dir
 from linkscope.operators import corpus, graph, search
 from linkscope.plans import feed, index, ranking, requests
 from linkscope.sources import tables

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from support import data_dir
 from linkscope.operators import corpus, graph
 from linkscope.plans import sketches
 from linkscope.sources import tables

@@ -7,7 +7,7 @@ import shutil
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from support import data_dir
 from linkscope.operators.index import build_postings
 from linkscope.sources import index_store, tables
 from linkscope.sources.text import parse_edges
