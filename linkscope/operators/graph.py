@@ -125,7 +125,9 @@ def power_iteration(matrix: DataFrame, vector: DataFrame, rounds: int = DEFAULT_
     checkpoint folder.
     """
     spark: SparkSession = matrix.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # An explicit repartition is kept as it is by adaptive execution, so it is sized to
+    # the cluster (one partition per core by default) rather than to the shuffle setting.
+    n = partitions or max(1, spark.sparkContext.defaultParallelism)
     # Partitioned and sorted by src once: every round's join then reads the cached
     # matrix as it is (no exchange, no sort) and only the vector moves.
     m = (matrix.select("dst", "src", "weight").repartition(n, "src").sortWithinPartitions("src")
