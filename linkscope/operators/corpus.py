@@ -195,39 +195,53 @@ def repeated_urls(lines: DataFrame) -> DataFrame:
 
 
 def line_audit(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
-    """Per shard, how many lines fall in each class the parsers distinguish."""
+    """Per shard, how many lines fall in each class the parsers distinguish.
+
+    Class counts are one partial aggregate over the lines; entries before the first
+    header come from the header attribution (entries without a record) and repeated
+    urls from the headers, so only per-shard aggregates are joined with each other.
+    """
     c = classify_lines(lines)
-    headers = c.where(is_header()).select("shard", "line_no", "url")
-    first_header = headers.groupBy("shard").agg(F.min("line_no").alias("_first"))
+    counted = c.groupBy("shard").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("kind") == BLANK).alias("blank"),
+        F.count_if(is_header()).alias("headers"),
+        F.count_if(is_entry()).alias("entries"),
+        F.count_if(is_scanned_entry()).alias("scanned"),
+        F.count_if(F.col("kind") == ONE_FIELD).alias("one_field"),
+        F.count_if(F.col("line").endswith("\r")).alias("carriage_return"))
+    rows = c.where(is_header() | is_entry()).select("shard", "line_no", "kind", "url")
+    before = (attribute_to_headers(rows, block_lines)
+              .where(is_entry() & F.col("doc_id").isNull())
+              .groupBy("shard").agg(F.count(F.lit(1)).alias("before_header")))
     # every header of a (shard, url) group but the first repeats an earlier url
-    repeats = (headers.groupBy("shard", "url").count()
+    repeats = (c.where(is_header()).groupBy("shard", "url").count()
                .groupBy("shard").agg(F.sum(F.col("count") - 1).alias("repeated_urls")))
-    counted = (c.join(first_header, "shard", "left")
-               .groupBy("shard")
-               .agg(F.count(F.lit(1)).alias("lines"),
-                    F.count_if(F.col("kind") == BLANK).alias("blank"),
-                    F.count_if(is_header()).alias("headers"),
-                    F.count_if(is_entry()).alias("entries"),
-                    F.count_if(is_scanned_entry()).alias("scanned"),
-                    F.count_if(F.col("kind") == ONE_FIELD).alias("one_field"),
-                    F.count_if(is_entry() & (F.col("_first").isNull()
-                                             | (F.col("line_no") < F.col("_first"))))
-                    .alias("before_header"),
-                    F.count_if(F.col("line").endswith("\r")).alias("carriage_return")))
-    return (counted.join(repeats, "shard", "left")
+    return (counted.join(before, "shard", "left").join(repeats, "shard", "left")
             .select("shard", "lines", "blank", "headers", "entries", "scanned", "one_field",
-                    "before_header", "carriage_return",
+                    F.coalesce("before_header", F.lit(0)).cast("long").alias("before_header"),
+                    "carriage_return",
                     F.coalesce("repeated_urls", F.lit(0)).cast("long").alias("repeated_urls")))
 
 
-def quarantine_lines(lines: DataFrame) -> DataFrame:
-    """Lines parsers drop or treat differently: shard, line_no, line, reason."""
+def quarantine_lines(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+    """Lines parsers drop or treat differently: shard, line_no, line, reason.
+
+    Reasons, first match wins: ``one_field`` (skipped), ``before_header`` (an entry
+    with no record), ``tag_case`` (an entry whose tag is not all upper case: indexed
+    but never scanned).  Entries are classified through the header attribution without
+    their text; the text of the few quarantined entries is fetched back by their
+    unique (shard, line_no).
+    """
     c = classify_lines(lines)
-    first_header = c.where(is_header()).groupBy("shard").agg(F.min("line_no").alias("_first"))
-    before = F.col("_first").isNull() | (F.col("line_no") < F.col("_first"))
-    reason = (F.when(F.col("kind") == ONE_FIELD, F.lit("one_field"))
-              .when(is_entry() & before, F.lit("before_header"))
-              .when(is_entry() & (F.upper("tag") != F.col("tag")), F.lit("tag_case")))
-    return (c.join(first_header, "shard", "left")
-            .select("shard", "line_no", "line", reason.alias("reason"))
-            .where(F.col("reason").isNotNull()))
+    one_field = c.where(F.col("kind") == ONE_FIELD) \
+        .select("shard", "line_no", "line", F.lit("one_field").alias("reason"))
+    rows = c.where(is_header() | is_entry()).select("shard", "line_no", "kind", "url", "tag")
+    reason = (F.when(F.col("doc_id").isNull(), F.lit("before_header"))
+              .when(F.upper("tag") != F.col("tag"), F.lit("tag_case")))
+    flagged = (attribute_to_headers(rows, block_lines).where(is_entry())
+               .select("shard", "line_no", reason.alias("reason"))
+               .where(F.col("reason").isNotNull()))
+    entries = lines.join(flagged, ["shard", "line_no"], "inner") \
+        .select("shard", "line_no", "line", "reason")
+    return one_field.unionByName(entries)

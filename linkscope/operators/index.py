@@ -21,6 +21,7 @@ from linkscope.operators.corpus import (
     is_header,
     number_documents,
 )
+from linkscope.operators.joins import broadcast_if_small
 
 
 def index_rows(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
@@ -118,7 +119,10 @@ def indexed_search(postings: DataFrame, urls: DataFrame, keyword: str | None,
     """
     spark = postings.sparkSession
     if shards is None:
-        requested = all_shard_positions(all_shards if all_shards is not None else urls)
+        # one row per shard: broadcast when its size allows, so hits of a frequent
+        # keyword are never shuffled by shard
+        requested = broadcast_if_small(
+            all_shard_positions(all_shards if all_shards is not None else urls))
         hits = term_hits(postings, keyword)
     else:
         requested = F.broadcast(request_positions(spark, shards))
