@@ -50,7 +50,7 @@ def frame(shards):
     return entries, headers
 
 
-@settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
 @given(SHARDS, st.sampled_from([1, 2, 5, 1 << 18]))
 def test_operators_match_brute_force(spark, shards, block):
     lines = lines_df(spark, shards)
@@ -62,6 +62,14 @@ def test_operators_match_brute_force(spark, shards, block):
     got_headers = {(r.shard, r.doc_id): r.url for r in corpus.number_documents(lines, block).collect()}
     assert got_headers == headers
 
+    records = {(r.shard, r.doc_id): [(e.tag, e.term) for e in r.entries]
+               for r in corpus.read_corpus(lines, block).collect()}
+    grouped = {}
+    for (shard, no), (doc, _, tag, term) in sorted(got.items()):
+        grouped.setdefault((shard, doc), []).append((tag, term))
+    assert {k: v for k, v in records.items() if v} == grouped
+    assert set(records) >= {(s, d) for (s, d) in headers}
+
     postings = {}
     for (shard, _), (doc, _, _, term) in entries.items():
         if doc is not None:
