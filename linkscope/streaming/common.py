@@ -29,16 +29,29 @@ def parquet_stream(spark: SparkSession, source: str, schema: StructType,
     return reader.parquet(source)
 
 
-def run(writer: DataStreamWriter, checkpoint: str, once: bool = True, path: str | None = None):
+def run(writer: DataStreamWriter, checkpoint: str, once: bool = True, path: str | None = None,
+        state_partitions: int | None = None):
     """Start a streaming query with its checkpoint.
 
     ``once=True`` processes everything available now and stops (a scheduled run);
-    otherwise the query keeps running and is returned.
+    otherwise the query keeps running and is returned.  A stateful query keeps the
+    number of state partitions it first started with for the life of its checkpoint,
+    so it is chosen here (default: one per core of the cluster) instead of being
+    inherited from the session's shuffle setting; the session itself is unchanged,
+    as a stream runs on its own copy of the session taken at start.
     """
+    spark = SparkSession.active()
+    partitions = state_partitions or max(1, spark.sparkContext.defaultParallelism)
     writer = writer.option("checkpointLocation", checkpoint)
     if once:
         writer = writer.trigger(availableNow=True)
-    query = writer.start(path) if path else writer.start()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        query = writer.start(path) if path else writer.start()
+    finally:
+        spark.conf.set(key, previous)
     if once:
         query.awaitTermination()
         if query.exception() is not None:
