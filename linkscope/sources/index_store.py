@@ -106,12 +106,17 @@ def save_index(lines: DataFrame, index_dir: str, shards: Iterable[int | None] |
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     chosen = select_shards(lines, written)
 
-    pending = spark.createDataFrame([(s, False, None, None, None) for s in written],
-                                    schemas.INDEX_MARKERS)
-    _overwrite_shards(pending.repartition(1), p["markers"])
+    # Shards that already carry a marker are marked unfinished before their data is
+    # replaced; shards without a marker are unfinished anyway.
+    marked = sorted(set(written) & partition_shards(spark, p["markers"]))
+    if marked:
+        pending = spark.createDataFrame([(s, False, None, None, None) for s in marked],
+                                        schemas.INDEX_MARKERS)
+        _overwrite_shards(pending.repartition(1), p["markers"])
 
     # Postings and urls come from one framing pass over the chosen shards, kept for
-    # the two writes (and the samples their range partitioning takes).
+    # the two writes (and the samples their range partitioning takes) and the counts
+    # recorded in the finished markers, which are written only after both parts.
     attributed = index_rows(chosen, block_lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         postings = postings_of(attributed)
@@ -120,22 +125,19 @@ def save_index(lines: DataFrame, index_dir: str, shards: Iterable[int | None] |
         urls = urls_of(attributed)
         _overwrite_shards(urls.repartitionByRange(n, "shard", "doc_id")
                           .sortWithinPartitions("shard", "doc_id"), p["urls"])
+        per_shard_postings = postings.groupBy("shard").agg(
+            F.count(F.lit(1)).alias("postings"), F.sum("tf").alias("occurrences"))
+        per_shard_urls = urls.groupBy("shard").agg(F.count(F.lit(1)).alias("documents"))
+        shard_rows = spark.createDataFrame([(s,) for s in written], "shard INT")
+        counts = (shard_rows.join(per_shard_postings, "shard", "left")
+                  .join(per_shard_urls, "shard", "left")
+                  .select("shard", F.lit(True).alias("finished"),
+                          F.coalesce("postings", F.lit(0)).cast("long").alias("postings"),
+                          F.coalesce("documents", F.lit(0)).cast("long").alias("documents"),
+                          F.coalesce("occurrences", F.lit(0)).cast("long").alias("occurrences")))
+        _overwrite_shards(counts.repartition(1), p["markers"])
     finally:
         attributed.unpersist()
-    stored_postings = (spark.read.schema(schemas.POSTINGS).parquet(p["postings"])
-                       .where(F.col("shard").isin(written))
-                       .groupBy("shard").agg(F.count(F.lit(1)).alias("postings"),
-                                             F.sum("tf").alias("occurrences")))
-    stored_urls = (spark.read.schema(schemas.URLS).parquet(p["urls"])
-                   .where(F.col("shard").isin(written))
-                   .groupBy("shard").agg(F.count(F.lit(1)).alias("documents")))
-    shard_rows = spark.createDataFrame([(s,) for s in written], "shard INT")
-    counts = (shard_rows.join(stored_postings, "shard", "left").join(stored_urls, "shard", "left")
-              .select("shard", F.lit(True).alias("finished"),
-                      F.coalesce("postings", F.lit(0)).cast("long").alias("postings"),
-                      F.coalesce("documents", F.lit(0)).cast("long").alias("documents"),
-                      F.coalesce("occurrences", F.lit(0)).cast("long").alias("occurrences")))
-    _overwrite_shards(counts.repartition(1), p["markers"])
     return (spark.read.schema(schemas.INDEX_MARKERS).parquet(p["markers"])
             .where(F.col("shard").isin(written))
             .select("shard", "postings", "documents", "occurrences"))
