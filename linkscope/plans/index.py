@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -189,7 +190,6 @@ def search_command(spark: SparkSession, tables_dir: str,
     try:
         parsed = parse_search_arguments(args)
     except ValueError as err:
-        import sys
         print(f"search: {err}", file=sys.stderr)
         return empty
     if parsed is None:
