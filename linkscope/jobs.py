@@ -24,6 +24,7 @@ JOBS = {
     "shards_without_match": index.shards_without_match,
     "index_shard_stats": index.index_shard_stats,
     "ranked_indexed_search": index.ranked_indexed_search,
+    "host_term_profile": index.host_term_profile,
     "term_statistics": index.term_statistics,
     "top_terms_per_shard": index.top_terms_per_shard,
     "keyword_search": search.keyword_search,

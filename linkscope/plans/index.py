@@ -140,6 +140,30 @@ def ranked_indexed_search(spark: SparkSession, tables_dir: str, keyword: str = D
             .orderBy(F.col("rank").desc_nulls_last(), F.col("url").asc_nulls_last()))
 
 
+def host_term_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per host of the corpus urls: documents (records), occurrences (indexed entries),
+    distinct_terms (exact) and rank (its link rank, NULL if unranked): host, documents,
+    occurrences, distinct_terms, rank.  Records whose url has no host are left out."""
+    from linkscope.plans.ranking import rank_hosts
+    from linkscope.plans.search import url_host
+
+    rows = ops.index_rows(tables.corpus_lines(spark, tables_dir)).withColumn("host", url_host())
+    docs = (rows.where(F.col("kind") == "header").where(F.col("host").isNotNull())
+            .groupBy("host").agg(F.count(F.lit(1)).alias("documents")))
+    per_term = (rows.where((F.col("kind") == "entry") & F.col("doc_id").isNotNull()
+                           & F.col("host").isNotNull())
+                .groupBy("host", "term").agg(F.count(F.lit(1)).alias("_n")))
+    terms = per_term.groupBy("host").agg(F.sum("_n").alias("occurrences"),
+                                         F.count(F.lit(1)).alias("distinct_terms"))
+    ranks = (rank_hosts(spark, tables_dir).groupBy(F.col("url").alias("host"))
+             .agg(F.max("rank").alias("rank")))
+    return (docs.join(terms, "host", "left").join(ranks, "host", "left")
+            .select("host", "documents",
+                    F.coalesce("occurrences", F.lit(0)).cast("long").alias("occurrences"),
+                    F.coalesce("distinct_terms", F.lit(0)).cast("long").alias("distinct_terms"),
+                    "rank"))
+
+
 def index_shard_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per shard: documents, empty documents, terms, postings, occurrences, max tf."""
     lines = tables.corpus_lines(spark, tables_dir)
@@ -304,3 +328,22 @@ SELECT h.shard, h.doc_id, h.url, h.host, r.rank FROM hits h LEFT JOIN ranks r ON
 
 
 RANKED_INDEXED_SEARCH_SQL = _ranked_indexed_search_sql()
+
+
+def _host_term_profile_sql() -> str:
+    from linkscope.plans import ranking as ranking_sql
+    host = "CASE WHEN strpos(url, '://') > 0 THEN regexp_extract(url, '://([^/?]*)', 1) END"
+    return f"""{_IDX},
+{ranking_sql.rank_ctes()},
+ranks AS (SELECT url AS host, max(rank) AS rank FROM g_labelled
+          WHERE rank IS NOT NULL AND url IS NOT NULL AND url <> '' GROUP BY url),
+docs AS (SELECT {host} AS host, count(*) AS documents FROM cl_headers
+         WHERE {host} IS NOT NULL GROUP BY 1),
+terms AS (SELECT {host} AS host, count(*) AS occurrences, count(DISTINCT term) AS distinct_terms
+          FROM cl_entries WHERE doc_id IS NOT NULL AND {host} IS NOT NULL GROUP BY 1)
+SELECT d.host, d.documents, coalesce(t.occurrences, 0) AS occurrences,
+       coalesce(t.distinct_terms, 0) AS distinct_terms, r.rank
+FROM docs d LEFT JOIN terms t ON d.host = t.host LEFT JOIN ranks r ON d.host = r.host"""
+
+
+HOST_TERM_PROFILE_SQL = _host_term_profile_sql()
