@@ -27,7 +27,7 @@ from linkscope.session import table_path, work_dir
 DICTIONARY_FRAME = 0x184D2A5D
 DICTIONARY_BYTES = 32 << 10
 SAMPLE_BYTES = 1 << 20
-READ_BYTES = 1 << 20
+READ_BYTES = 64 << 10
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORDS = "record_id string, record_type string, target_uri string, payload_digest string, " \
           "payload_bytes long, refers_to string, payload binary"
@@ -77,6 +77,14 @@ def record(page_id: int, url: str | None, payload: bytes, refers_to: int | None,
     return head.encode() + b"\r\n" + http + payload + b"\r\n\r\n"
 
 
+def file_system(address: str) -> tuple[pafs.FileSystem, str]:
+    """File system and path of an address; one slash after the scheme or a bare path will do."""
+    scheme, colon, rest = address.rpartition(":") if "://" not in address else ("", "", "")
+    if colon or address.startswith("/"):
+        address = f"{scheme or 'file'}://{rest or address}"
+    return pafs.FileSystem.from_uri(address)
+
+
 def train_dictionary(samples: list[bytes]) -> zstandard.ZstdCompressionDict | None:
     """A dictionary from an archive's first records; none where they are too few or too small."""
     try:
@@ -95,7 +103,7 @@ def write_archives(pages: DataFrame, folder: str, date: str | None = None) -> Da
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         context = TaskContext.get()
-        files, base = pafs.FileSystem.from_uri(folder if "://" in folder else f"file://{folder}")
+        files, base = file_system(folder)
         files.create_dir(base, recursive=True)
         path = f"{base}/part-{context.partitionId():06d}.warc.zst"
         attempt = f"{path}.{context.taskAttemptId()}"
@@ -111,7 +119,7 @@ def write_archives(pages: DataFrame, folder: str, date: str | None = None) -> Da
         if not first:
             return
         count = 0
-        with files.open_output_stream(attempt) as out:
+        with files.open_output_stream(attempt, compression=None) as out:
             dictionary = train_dictionary(first)
             if dictionary:
                 content = dictionary.as_bytes()
@@ -208,8 +216,8 @@ def read_archives(archives: DataFrame) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for address in batch.column("archive").to_pylist():
-                files, path = pafs.FileSystem.from_uri(address if "://" in address else f"file://{address}")
-                with files.open_input_stream(path) as file:
+                files, path = file_system(address)
+                with files.open_input_stream(path, compression=None) as file:
                     rows, size = [], 0
                     for data in frames(file):
                         rows.append(_row(data))
