@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkscope.llm.inputs import documents, id_and_text, slices, tokenizer_file
-from linkscope.llm.token_ids import encoder, read_definition
+from linkscope.llm.token_ids import WRITTEN_BYTES, encoder, read_definition
 
 
 def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id",
@@ -38,20 +38,9 @@ def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id",
     return id_and_text(docs, id_col, text_col).mapInArrow(ids, "doc_id long, ids binary")
 
 
-def byte_characters() -> dict[str, int]:
-    """The printable character that byte-level vocabularies write for each byte.
-
-    Printable Latin-1 characters stand for themselves; the other bytes follow in order
-    from U+0100.
-    """
-    own = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in own]
-    return {chr(b): b for b in own} | {chr(256 + n): b for n, b in enumerate(others)}
-
-
 def byte_table(definition: str) -> list[bytes]:
     """The bytes of every id of a byte-level vocabulary, special tokens included."""
-    byte_of, rules = byte_characters(), json.loads(definition)
+    byte_of, rules = {c: b for b, c in WRITTEN_BYTES.items()}, json.loads(definition)
     special = {t["id"]: t["content"].encode() for t in rules["added_tokens"]}
     plain = {i: bytes(byte_of[c] for c in piece)
              for piece, i in rules["model"]["vocab"].items() if i not in special}

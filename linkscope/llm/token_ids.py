@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -24,6 +25,21 @@ from tokenizers import Tokenizer
 LEAF = 8192
 REMEMBERED = 150_000
 INNER_SPACE = re.compile(r"\s (?!\S)")
+PLAIN_WORD = re.compile("( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
+
+
+def byte_characters() -> dict[int, str]:
+    """The printable character that byte-level vocabularies write for each byte.
+
+    Printable Latin-1 characters stand for themselves; the other bytes follow in order
+    from U+0100.
+    """
+    own = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in own]
+    return {b: chr(b) for b in own} | {b: chr(256 + n) for n, b in enumerate(others)}
+
+
+WRITTEN_BYTES = byte_characters()
 
 
 def load_tokenizer(definition: str) -> Tokenizer:
@@ -40,6 +56,7 @@ class TextEncoder:
 
     def __init__(self, definition: str, drops_space: bool):
         self.tokenizer = load_tokenizer(definition)
+        self.model = self.tokenizer.model
         self.drops_space = drops_space
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
@@ -69,10 +86,28 @@ class TextEncoder:
         return ids
 
     def _encode_new(self, texts: list[str]) -> list[bytes]:
-        short = [t for t in texts if len(t) <= LEAF]
-        done = iter(self.tokenizer.encode_batch_fast(short, add_special_tokens=False))
-        return [np.array(next(done).ids if len(t) <= LEAF else encode_long(self.tokenizer, t),
-                         "<u4").tobytes() for t in texts]
+        """Ids of texts that are not remembered; plain words skip the splitter."""
+        found = [self._word_ids(m) if (m := PLAIN_WORD.fullmatch(t)) else None for t in texts]
+        others = [t for t, ids in zip(texts, found) if ids is None and len(t) <= LEAF]
+        done = iter(self.tokenizer.encode_batch_fast(others, add_special_tokens=False))
+        return [ids if ids is not None
+                else array("I", next(done).ids if len(t) <= LEAF else encode_long(self.tokenizer, t)).tobytes()
+                for t, ids in zip(texts, found)]
+
+    def _word_ids(self, match: re.Match) -> bytes:
+        word, end = match.groups()
+        if self.drops_space:
+            word = word.lower()
+            if end:
+                return (self.known.get(word) or self._piece_ids(word)) + self._piece_ids(end)
+            return self._piece_ids(word)
+        return self._piece_ids(word) + (self._piece_ids(end) if end else b"")
+
+    def _piece_ids(self, word: str) -> bytes:
+        """Ids of one word, with every byte written as the vocabulary writes it."""
+        if not word.isascii() or word[0] == " ":
+            word = word.encode().decode("latin-1").translate(WRITTEN_BYTES)
+        return array("I", [t.id for t in self.model.tokenize(word)]).tobytes()
 
 
 def encode_long(tokenizer: Tokenizer, text: str, leaf: int = LEAF) -> list[int]:

@@ -15,9 +15,8 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from linkscope.llm.byte_pairs import byte_characters
 from linkscope.llm.inputs import documents, id_and_text, slices, tokenizer_file
-from linkscope.llm.token_ids import read_definition
+from linkscope.llm.token_ids import WRITTEN_BYTES, read_definition
 
 REMEMBERED = 300_000
 WORD_END = "</w>"
@@ -122,7 +121,7 @@ def count_pieces(docs: DataFrame, tokenizer: str, id_col: str = "doc_id",
 
 def text_vocabulary(definition: str, word_end: str = WORD_END) -> list[str]:
     """The pieces of a byte-level vocabulary as text, word ends kept."""
-    byte_of, pieces = byte_characters(), []
+    byte_of, pieces = {c: b for b, c in WRITTEN_BYTES.items()}, []
     for piece in json.loads(definition)["model"]["vocab"]:
         end = word_end if piece.endswith(word_end) else ""
         body = piece[: len(piece) - len(end)]
