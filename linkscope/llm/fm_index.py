@@ -45,13 +45,14 @@ class FMIndex:
     def __init__(self, symbols: np.ndarray, depth: int):
         n, size = len(symbols), int(symbols.max(initial=0)) + 1
         rank, reach = symbols.astype("i8"), 1
-        while True:
-            order = np.argsort(rank, kind="stable")
-            if reach >= depth:
-                break
+        order = np.argsort(rank)
+        while reach < depth:
             after = np.zeros(n, "i8")
             after[:-reach] = rank[reach:] + 1 if n > reach else 0
-            _, rank = np.unique(rank * (n + size + 2) + after, return_inverse=True)
+            pairs = rank * (n + size + 2) + after
+            order = np.argsort(pairs)
+            rank = np.empty(n, "i8")
+            rank[order] = np.cumsum(np.diff(pairs[order], prepend=pairs[order[:1]]) != 0)
             reach *= 2
         self.order = order
         self.tree = WaveletTree(symbols[order - 1].astype("i8"), max(1, (size - 1).bit_length()))
@@ -65,12 +66,13 @@ class FMIndex:
     def match(self, text: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Search backward from ``ends`` (the last symbols) for up to ``length`` symbols.
 
-        Returns the length of each match and its interval in the order of the index.
+        The last symbols must occur in the index.  Returns the length of each match and its
+        interval in the order of the index.
         """
-        low, high = np.zeros(len(ends), "i8"), np.full(len(ends), len(self.order), "i8")
-        found = np.zeros(len(ends), "i8")
+        low, high = self.starts[text[ends]], self.starts[text[ends] + 1]
+        found = np.ones(len(ends), "i8")
         going = np.arange(len(ends))
-        for step in range(length):
+        for step in range(1, length):
             a, b = self.extend(text[ends[going] - step], low[going], high[going])
             more = b > a
             going, a, b = going[more], a[more], b[more]

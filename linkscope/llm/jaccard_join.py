@@ -5,8 +5,9 @@ range is therefore cut into one part more than they can differ in, so similar se
 a whole part; the content of a part is a *token* of the document.
 
 1. Documents with equal sets are one from here on.
-2. Similar documents are gathered into groups: each is compared with the first document
-   of a token they share, and links make groups.
+2. Similar documents are gathered into groups: each is compared with the most central
+   document of a token they share (the one whose tokens most others have), and links make
+   groups.
 3. The matrix holds every group's union of tokens.  A document can only be similar to a
    member of a group whose union holds one of its tokens; only those groups are opened, and
    only members that share the token are compared.
@@ -198,7 +199,9 @@ def _links(docs: DataFrame, words: int, percent: int) -> DataFrame:
                       .select("doc_id", "other_id", "shingles", "other_shingles")
                       .mapInArrow(_similar(percent), "doc_id long, other_id long"), "links")
 
-    leaders = stored(members.groupBy("token").agg(F.min("doc_id").alias("other_id")), "leaders")
+    central = members.join(shared, "token").groupBy("doc_id").agg(F.sum("holders").alias("weight"))
+    leaders = stored(members.join(central, "doc_id").groupBy("token").agg(
+        F.max_by("doc_id", F.struct("weight", -F.col("doc_id"))).alias("other_id")), "leaders")
     nearest = (members.join(leaders, "token").where("doc_id != other_id")
                .groupBy("doc_id", "other_id").agg(F.count("*").alias("n"))
                .groupBy("doc_id").agg(F.max_by("other_id", F.struct("n", -F.col("other_id"))).alias("other_id")))

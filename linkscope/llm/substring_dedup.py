@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,17 +53,20 @@ def anchor_runs(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.n
     return lows[first], first, done[np.append(first[1:], n)] - done[first]
 
 
-def _anchors(window: int, with_place: bool):
+def _anchors(window: int):
+    """The different anchors of every document."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, limit=SLICE):
             words = Words.of(batch.column("text"))
-            anchor, first, count = anchor_runs(words, window)
+            anchor, first, _ = anchor_runs(words, window)
             text = words.text_of_word()[first]
-            columns = {"anchor": anchor.view("i8"), "doc_id": batch.column("doc_id").take(pa.array(text))}
-            if with_place:
-                columns |= {"first": (first - words.firsts[text]).astype("i4"), "windows": count.astype("i4")}
-            yield pa.RecordBatch.from_pydict({k: pa.array(v) if isinstance(v, np.ndarray) else v
-                                              for k, v in columns.items()})
+            order = np.lexsort((anchor, text))
+            anchor, text = anchor[order], text[order]
+            new = np.ones(len(anchor), bool)
+            new[1:] = (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(anchor[new].view("i8")), batch.column("doc_id").take(pa.array(text[new]))],
+                names=["anchor", "doc_id"])
     return rows
 
 
@@ -75,52 +79,70 @@ def _passages(window: int):
             whole, place = words.sequences(window)
             hashes = np.zeros(len(short), "u8")
             hashes[place] = whole
-            out = []
-            for doc_id, start, runs in zip(batch.column("doc_id").to_pylist(), words.firsts.tolist(),
-                                           batch.column("runs").to_pylist()):
-                for run in runs:
-                    first, count, spread = run["first"], run["windows"], run["holders"] // SPREAD
-                    if not spread:
-                        at = start + first
-                        out.append((run["anchor"], doc_id, first, short[at:at + count + window - 1].tobytes()))
-                        continue
-                    for n in range(first, first + count):
-                        own = int(hashes[start + n]) % (spread + 1)
-                        shard = (run["anchor"] + own * 0x9E3779B97F4A7C15 + 2**63) % 2**64 - 2**63
-                        out.append((shard, doc_id, n, short[start + n:start + n + window].tobytes()))
-            if out:
-                types = (pa.int64(), pa.int64(), pa.int32(), pa.binary())
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)],
-                                                 names=["shard", "doc_id", "first", "words"])
+            anchor, first, count = anchor_runs(words, window)
+            text = words.text_of_word()[first]
+            shared = batch.column("shared")
+            known = shared.flatten()
+            holders = known.field("holders").to_numpy()
+            known = known.field("anchor").to_numpy().view("u8") + _text_key(
+                np.repeat(np.arange(len(batch)), pc.list_value_length(shared).to_numpy()))
+            order = np.argsort(known)
+            key = anchor + _text_key(text)
+            at = np.searchsorted(known, key, sorter=order).clip(max=len(known) - 1)
+            own = known[order[at]] == key
+            spread = holders[order[at]] // SPREAD
+            first, count, anchor, text, spread = (x[own] for x in (first, count, anchor, text, spread))
+            each = np.where(spread > 0, count, 1)
+            run = np.repeat(np.arange(len(first)), each)
+            step = np.arange(len(run)) - np.repeat(np.cumsum(each) - each, each)
+            start = first[run] + step
+            size = np.where(spread > 0, 1, count)[run] + window - 1
+            part = hashes[start] % (spread[run] + 1).astype("u8")
+            shard = anchor[run] + part * np.uint64(0x9E3779B97F4A7C15)
+            passages = [short[a:b].tobytes() for a, b in zip(start.tolist(), (start + size).tolist())]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(shard.view("i8")), batch.column("doc_id").take(pa.array(text[run])),
+                 pa.array((start - words.firsts[text[run]]).astype("i4")), pa.array(passages, pa.binary())],
+                names=["shard", "doc_id", "first", "words"])
     return rows
 
 
+def _text_key(text: np.ndarray) -> np.ndarray:
+    return text.astype("u8") * np.uint64(0xD1342543DE82EF95)
+
+
 def _search(window: int):
     """Search a shard's passages in the index of the same shard."""
     def found(shard: list[pa.RecordBatch]) -> pa.RecordBatch:
         table = pa.Table.from_batches(shard)
         doc_id, first = table["doc_id"].to_numpy(), table["first"].to_numpy()
-        sizes = np.array([len(x.as_buffer()) // 4 for x in table["words"]])
-        words = np.frombuffer(b"".join(x.as_buffer() for x in table["words"]), "u4")
-        owner = np.repeat(np.arange(len(sizes)), sizes)
+        number: dict[bytes, int] = {}
+        passage = np.array([number.setdefault(x, len(number)) for x in table["words"].to_pylist()])
+        owner = np.full(len(number), np.iinfo("i8").max)
+        np.minimum.at(owner, passage, doc_id)
+        sizes = np.array([len(x) // 4 for x in number])
+        words = np.frombuffer(b"".join(number), "u4")
         text = np.zeros(len(words) + len(sizes), "i8")
-        place = np.arange(len(words)) + owner
-        text[place] = np.unique(words, return_inverse=True)[1] + 1
+        text[np.arange(len(words)) + np.repeat(np.arange(len(sizes)), sizes)] = \
+            np.unique(words, return_inverse=True)[1] + 1
         index = FMIndex(text, window)
-        begins = np.cumsum(sizes + 1) - sizes - 1
         windows = sizes - window + 1
-        owner = np.repeat(np.arange(len(sizes)), windows)
-        offset = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
-        length, low, high = index.match(text, begins[owner] + offset + window - 1, window)
-        holder = np.repeat(doc_id, sizes + 1)[index.order]
+        starts = np.cumsum(windows) - windows
+        offset = np.arange(windows.sum()) - np.repeat(starts, windows)
+        length, low, high = index.match(
+            text, np.repeat(np.cumsum(sizes + 1) - sizes - 1, windows) + offset + window - 1, window)
+        holder = np.append(np.repeat(owner, sizes + 1)[index.order], np.iinfo("i8").max)
         spans, which = np.unique(low, return_inverse=True)
         ends = np.zeros(len(spans), "i8")
         ends[which] = high
-        bounds = np.stack([spans, ends], 1).ravel()
-        earliest = np.minimum.reduceat(np.append(holder, np.iinfo("i8").max), bounds)[::2]
-        repeat = (length == window) & (earliest[which] < doc_id[owner])
+        earliest = np.minimum.reduceat(holder, np.stack([spans, ends], 1).ravel())[::2][which]
+        earliest[length < window] = np.iinfo("i8").max
+        each = windows[passage]
+        row = np.repeat(np.arange(len(passage)), each)
+        step = np.arange(len(row)) - np.repeat(np.cumsum(each) - each, each)
+        repeat = earliest[starts[passage[row]] + step] < doc_id[row]
         return pa.RecordBatch.from_arrays(
-            [pa.array(doc_id[owner][repeat]), pa.array((first[owner] + offset)[repeat].astype("i4"))],
+            [pa.array(doc_id[row][repeat]), pa.array((first[row] + step)[repeat].astype("i4"))],
             names=["doc_id", "first"])
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,18 +205,15 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id"
     Repeated rows of one id are one document to this rule and do not remove each other.
     """
     docs = id_and_text(docs, id_col, text_col)
-    anchors = docs.mapInArrow(_anchors(window, False), "anchor long, doc_id long")
-    shared = stored(anchors.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"),
-                                                  F.count("*").alias("holders"))
-                    .where("a != b").select("anchor", "holders"), "anchors")
-    runs = docs.mapInArrow(_anchors(window, True), "anchor long, doc_id long, first int, windows int") \
-        .join(shared, "anchor").groupBy("doc_id").agg(
-            F.collect_set(F.struct("anchor", "first", "windows", "holders")).alias("runs"))
-    passages = docs.join(runs, "doc_id").mapInArrow(
+    anchors = docs.mapInArrow(_anchors(window), "anchor long, doc_id long")
+    common = stored(anchors.groupBy("anchor").agg(F.count("*").alias("holders")).where("holders > 1"), "anchors")
+    shared = anchors.join(common, "anchor").groupBy("doc_id").agg(
+        F.collect_set(F.struct("anchor", "holders")).alias("shared"))
+    passages = docs.join(shared, "doc_id").mapInArrow(
         _passages(window), "shard long, doc_id long, first int, words binary")
     repeats = passages.repartition("shard").sortWithinPartitions("shard") \
         .mapInArrow(_search(window), "doc_id long, first int")
-    repeats = stored(repeats.groupBy("doc_id").agg(F.collect_set("first").alias("repeats")), "repeats")
+    repeats = repeats.groupBy("doc_id").agg(F.collect_set("first").alias("repeats"))
     return docs.join(repeats, "doc_id", "left") \
         .select("doc_id", "text", F.coalesce("repeats", F.array().cast("array<int>")).alias("repeats")) \
         .mapInArrow(_kept(window), "doc_id long, text string, n_words long, n_removed long")
