@@ -41,12 +41,14 @@ def winnow(text: Column, gram: int = GRAM, window: int = WINDOW) -> Column:
             F.shiftrightunsigned(F.xxhash64(*[F.get(hashes, i + n) for n in range(gram)]), 31),
             POSITION_BITS).bitwiseOR((F.lit((1 << POSITION_BITS) - 1) - i).cast("long")))
 
+    def lower_of(step: int) -> Callable[[Column], Column]:
+        return lambda v: F.transform(v, lambda x, i: F.least(x, F.get(v, i + step)))
+
     def smallest(values: Column) -> Column:
         reach, lows = 1, values
         while reach < window:
             step = min(reach, window - reach)
-            lows = _let(lows, lambda v, step=step: F.transform(
-                v, lambda x, i: F.least(x, F.get(v, i + step))))
+            lows = _let(lows, lower_of(step))
             reach += step
         full = F.greatest(F.size(values) - window + 1, F.lit(1))
         return F.array_distinct(F.slice(lows, F.lit(1), full))
