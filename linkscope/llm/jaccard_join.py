@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from linkscope.llm.components import components
 from linkscope.llm.inputs import documents, id_and_text, slices, stored
+from linkscope.llm.repeated_keys import repeated_keys
 from linkscope.llm.words import LOWER, Words, mix
 
 SHINGLE = 3
@@ -61,7 +62,7 @@ def size_classes(percent: int) -> np.ndarray:
     """Lower bounds of set sizes that share a number of parts."""
     bounds = [1, -(-percent // (100 - percent)) if percent < 100 else 1 << 40]
     while bounds[-1] < 1 << 40:
-        bounds.append(max(bounds[-1] + 1, bounds[-1] * 4 // 3))
+        bounds.append(max(bounds[-1] + 1, bounds[-1] * 8 // 5))
     return np.array(bounds)
 
 
@@ -188,7 +189,7 @@ def similar_documents(docs: DataFrame, words: int = SHINGLE, percent: int = PERC
 def _links(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Links that connect all similar documents; ``docs`` have different sets."""
     tokens = docs.mapInArrow(_tokens(words, percent), "token long, doc_id long")
-    shared = stored(tokens.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1"), "shared")
+    shared = stored(repeated_keys(docs, _tokens(words, percent), "token"), "shared")
     members = stored(tokens.join(shared.select("token"), "token"), "members")
     sets = stored(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
                   .mapInArrow(_sets(words), "doc_id long, shingles binary"), "shingles")

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from linkscope.llm.fm_index import FMIndex
 from linkscope.llm.inputs import documents, id_and_text, slices, stored
+from linkscope.llm.repeated_keys import repeated_keys
 from linkscope.llm.words import Words
 
 WINDOW = 13
@@ -206,7 +207,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id"
     """
     docs = id_and_text(docs, id_col, text_col)
     anchors = docs.mapInArrow(_anchors(window), "anchor long, doc_id long")
-    common = stored(anchors.groupBy("anchor").agg(F.count("*").alias("holders")).where("holders > 1"), "anchors")
+    common = stored(repeated_keys(docs, _anchors(window), "anchor"), "anchors")
     shared = anchors.join(common, "anchor").groupBy("doc_id").agg(
         F.collect_set(F.struct("anchor", "holders")).alias("shared"))
     passages = docs.join(shared, "doc_id").mapInArrow(
