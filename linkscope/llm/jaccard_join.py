@@ -62,27 +62,37 @@ def size_classes(percent: int) -> np.ndarray:
     """Lower bounds of set sizes that share a number of parts."""
     bounds = [1, -(-percent // (100 - percent)) if percent < 100 else 1 << 40]
     while bounds[-1] < 1 << 40:
-        bounds.append(max(bounds[-1] + 1, bounds[-1] * 8 // 5))
+        bounds.append(max(bounds[-1] + 1, bounds[-1] * 4 // 3))
     return np.array(bounds)
 
 
+def spare_parts(percent: int) -> float:
+    """Share of parts to add, so that few sets have more empty parts than were added."""
+    size, spare = 0.75 * percent / (100 - percent), 0.01
+    while 1.4 * (1 + spare) * np.exp(-size / (1 + spare)) > spare:
+        spare += 0.01
+    return spare
+
+
 def part_tokens(hashes: np.ndarray, firsts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """(token, set number) of all sets; similar sets that are not equal share a token.
 
     A set takes part in the class of its own size and in those of smaller partners.  Parts
-    may be empty; a set with empty parts is dealt out again by other hashes, as is any
-    partner that agrees with it on empty parts alone.
+    may be empty, so there are some to spare.  A set with more empty parts than that is
+    dealt out again by other hashes, as is any partner that agrees with it on empty parts
+    alone.
     """
     sizes, bounds = np.diff(firsts), size_classes(percent)
     least = -(-sizes * percent // 100)
     own = np.searchsorted(bounds, sizes, "right") - 1
     lowest = np.searchsorted(bounds, least, "right") - 1
-    tokens, sets = [], []
+    tokens, sets, spare = [], [], spare_parts(percent)
     for lower in range(int((own - lowest).max(initial=0)) + 1):
         chosen = np.flatnonzero((own - lower >= lowest) & (own - lower >= 1))
         level, dealt = own[chosen] - lower, 0
         while len(chosen):
-            parts = (bounds[level + 1] - 1) * (100 - percent) // percent + 1
+            needed = (bounds[level + 1] - 1) * (100 - percent) // percent + 1
+            parts = needed + np.ceil(spare * needed).astype("i8")
             counts = sizes[chosen]
             number = np.repeat(np.arange(len(chosen)), counts)
             at = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
@@ -101,7 +111,7 @@ def part_tokens(hashes: np.ndarray, firsts: np.ndarray, percent: int) -> tuple[n
             label = (level[owner] << 40 | (key - starts[owner])).astype("u8") + (np.uint64(dealt) << np.uint64(56))
             tokens.append(mix(np.add.reduceat(mix(values), head) + mix(label)))
             sets.append(chosen[owner])
-            again = np.bincount(owner, minlength=len(chosen)) < parts
+            again = np.bincount(owner, minlength=len(chosen)) < needed
             chosen, level, dealt = chosen[again], level[again], dealt + 1
             if dealt == MOST_DEALS:
                 tokens.append(mix(level.astype("u8")))
@@ -178,7 +188,7 @@ def similar_documents(docs: DataFrame, words: int = SHINGLE, percent: int = PERC
     firsts = stored(described.where("n_shingles > 0").groupBy(*key)
                     .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")), "equal-sets")
     copies = described.join(firsts.where("copies > 1"), key).where("doc_id != first_id").select("doc_id")
-    links = _links(docs.join(copies, "doc_id", "left_anti"), words, percent)
+    links = _links(docs, stored(copies, "copies"), words, percent)
     groups = components(links)
     merged = firsts.join(groups, firsts["first_id"] == groups["node"], "left") \
         .select(*key, F.coalesce("component", "first_id").alias("component_id"))
@@ -186,11 +196,13 @@ def similar_documents(docs: DataFrame, words: int = SHINGLE, percent: int = PERC
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def _links(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links that connect all similar documents; ``docs`` have different sets."""
+def _links(docs: DataFrame, copies: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links that connect all similar documents but the ``copies``, whose sets others have."""
     tokens = docs.mapInArrow(_tokens(words, percent), "token long, doc_id long")
     shared = stored(repeated_keys(docs, _tokens(words, percent), "token"), "shared")
-    members = stored(tokens.join(shared.select("token"), "token"), "members")
+    members = stored(tokens.join(shared.select("token"), "token").join(copies, "doc_id", "left_anti"), "holders")
+    shared = stored(members.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1"), "shared")
+    members = stored(members.join(shared.select("token"), "token"), "members")
     sets = stored(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
                   .mapInArrow(_sets(words), "doc_id long, shingles binary"), "shingles")
 
