@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from linkscope.operators import graph as ops
 from linkscope.session import work_dir
 from linkscope.sources import tables
-from linkscope.sources.stage import materialize
+from linkscope.sources.stage import completed, materialize, resume
 from linkscope.sources.text import write_ranked_tsv, write_tsv
 
 LIMIT = ops.DEFAULT_MAX_OUT_DEGREE
@@ -26,10 +26,10 @@ ROUNDS = ops.DEFAULT_ROUNDS
 
 # Reported ranks keep this many significant digits.  Each round sums products in an
 # order that depends on partitioning, so the last bits of a value differ between runs
-# and cluster sizes (relative differences around 1e-15); rounding to 8 significant
-# digits makes reports reproducible while keeping small ranks distinct from zero.
+# and cluster sizes (relative differences around 1e-15); rounding to 12 significant
+# digits makes reports reproducible while keeping close ranks in order.
 # Stored round vectors (used to resume) keep full precision.
-REPORT_DIGITS = 8
+REPORT_DIGITS = 12
 
 
 def significant(col: str):
@@ -49,7 +49,7 @@ def _run_dir(spark: SparkSession, run_dir: str | None, name: str) -> str:
 
 def stored_matrix(edges: DataFrame, run_dir: str, max_out_degree: int = LIMIT) -> DataFrame:
     """Build the transition matrix once and store it; returns it read back."""
-    return materialize(ops.transition_matrix(edges, max_out_degree), f"{run_dir}/matrix")
+    return resume(ops.transition_matrix(edges, max_out_degree), f"{run_dir}/matrix")
 
 
 def last_completed_round(spark: SparkSession, rounds_dir: str) -> int | None:
@@ -97,17 +97,15 @@ def rank_graph(edges: DataFrame, hosts: DataFrame, run_dir: str, rounds: int = R
                max_out_degree: int = LIMIT) -> DataFrame:
     """The whole ranking chain; returns (rank, url) sorted by rank, then url."""
     spark = edges.sparkSession
-    matrix_path = f"{run_dir}/matrix"
-    if last_completed_round(spark, f"{run_dir}/rounds") is None:
-        matrix = stored_matrix(edges, run_dir, max_out_degree)
-    else:
-        matrix = spark.read.schema("dst BIGINT, src BIGINT, weight DOUBLE").parquet(matrix_path)
+    matrix = stored_matrix(edges, run_dir, max_out_degree)
     vector = rounded(iterate(matrix, run_dir, rounds))
     labels = ops.dedupe_labels(hosts)
     labelled = ops.label_ranks(vector, labels)
-    write_ranked_tsv(labelled, f"{run_dir}/labelled")
     result = ops.sort_ranks(ops.drop_unranked(labelled))
-    write_ranked_tsv(result, f"{run_dir}/ranked")
+    for rows, name in ((labelled, "labelled"), (result, "ranked")):
+        folder, done = completed(spark, f"{run_dir}/{name}")
+        if not done:
+            write_ranked_tsv(rows, folder)
     return result
 
 
@@ -124,7 +122,8 @@ def resume_power_iteration(spark: SparkSession, run_dir: str, rounds: int = ROUN
     """Finish a stopped ranking run: continue after its last completely written round
     with its stored matrix and return the reported values after ``rounds`` rounds."""
     run_dir = run_dir.rstrip("/")
-    matrix = spark.read.schema("dst BIGINT, src BIGINT, weight DOUBLE").parquet(f"{run_dir}/matrix")
+    matrix = spark.read.schema("dst BIGINT, src BIGINT, weight DOUBLE").parquet(
+        completed(spark, f"{run_dir}/matrix")[0])
     return rounded(iterate(matrix, run_dir, rounds))
 
 

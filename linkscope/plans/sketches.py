@@ -31,19 +31,18 @@ def approx_distinct_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_top_terms(spark: SparkSession, tables_dir: str, share: float = 0.001) -> DataFrame:
     """Terms with at least ``share`` of all indexed entries: term, occurrences_est.
 
-    The sketch tracks ``TOP_TERMS_TRACKED`` items, so an estimate is off by at most
-    eps * N with eps = 3.5 / tracked.  Listing terms whose estimate reaches
+    The sketch tracks enough items for ``share``, a power of two of at least
+    ``TOP_TERMS_TRACKED``, and an estimate is off by at most eps * N with eps = 3.5 / tracked.  Listing terms whose estimate reaches
     (share - eps) * N keeps every true heavy hitter and, while eps < share / 4, no term
     below half the share.
     """
-    eps = 3.5 / TOP_TERMS_TRACKED
-    if eps >= share / 4:
-        raise ValueError(f"share {share} is too small for a sketch of {TOP_TERMS_TRACKED} items")
-    k = min(TOP_TERMS_TRACKED, int(math.ceil(1.0 / (share - eps))) + 1)
+    tracked = max(TOP_TERMS_TRACKED, 1 << math.ceil(math.log2(14.5 / share)))
+    eps = 3.5 / tracked
+    k = min(tracked, int(math.ceil(1.0 / (share - eps))) + 1)
     entries = corpus_ops.index_entries(tables.corpus_lines(spark, tables_dir))
     summary = entries.agg(
         F.count(F.lit(1)).alias("n"),
-        F.expr(f"approx_top_k(term, {k}, {TOP_TERMS_TRACKED})").alias("top"))
+        F.expr(f"approx_top_k(term, {k}, {tracked})").alias("top"))
     items = summary.select("n", F.explode("top").alias("t"))
     return (items.where(F.col("t.count") >= (F.lit(share - eps) * F.col("n")))
             .select(F.col("t.item").alias("term"),

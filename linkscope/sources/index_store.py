@@ -143,13 +143,25 @@ def save_index(lines: DataFrame, index_dir: str, shards: Iterable[int | None] |
             .select("shard", "postings", "documents", "occurrences"))
 
 
+def _without_emptied(rows: DataFrame, index_dir: str, count: str) -> DataFrame:
+    """Leave out shards whose latest index has none of these rows.
+
+    Writing replaces only the folders of shards that have rows, so a shard that lost all of
+    them still has its old folder; its marker tells.
+    """
+    markers = _markers(rows.sparkSession, index_dir)
+    if markers is None:
+        return rows
+    return rows.join(markers.where(F.col("finished") & (F.col(count) == 0)).select("shard"), "shard", "left_anti")
+
+
 def load_postings(spark: SparkSession, index_dir: str,
                   shards: Iterable[int | None] | None = None) -> DataFrame:
     """Stored postings of the listed shards (all when None); only those folders are read."""
     path = _paths(index_dir)["postings"]
     if not partition_shards(spark, path):
         return spark.createDataFrame([], schemas.POSTINGS)
-    df = spark.read.schema(schemas.POSTINGS).parquet(path)
+    df = _without_emptied(spark.read.schema(schemas.POSTINGS).parquet(path), index_dir, "postings")
     return select_shards(df, shards).select("shard", "term", "doc_id", "tf")
 
 
@@ -159,7 +171,7 @@ def load_urls(spark: SparkSession, index_dir: str,
     path = _paths(index_dir)["urls"]
     if not partition_shards(spark, path):
         return spark.createDataFrame([], schemas.URLS)
-    df = spark.read.schema(schemas.URLS).parquet(path)
+    df = _without_emptied(spark.read.schema(schemas.URLS).parquet(path), index_dir, "documents")
     return select_shards(df, shards).select("shard", "doc_id", "url")
 
 

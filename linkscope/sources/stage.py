@@ -7,7 +7,34 @@ recomputing it.  If an executor is lost later, only the read is redone.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+
+def completed(spark: SparkSession, path: str) -> tuple[str, bool]:
+    """Where a restarted run finds or writes a stage: its folder, and whether it is complete.
+
+    A half-written folder stays as it is; the stage then goes to the next numbered one.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    attempt, folder = 1, path
+    while True:
+        place = jvm.org.apache.hadoop.fs.Path(folder)
+        files = place.getFileSystem(conf)
+        if not files.exists(place):
+            return folder, False
+        if files.exists(jvm.org.apache.hadoop.fs.Path(place, "_SUCCESS")):
+            return folder, True
+        attempt += 1
+        folder = f"{path}-{attempt}"
+
+
+def resume(df: DataFrame, path: str) -> DataFrame:
+    """The stage stored by an earlier run of the same job, or ``df`` written and read back."""
+    folder, done = completed(df.sparkSession, path)
+    if not done:
+        return materialize(df, folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:

@@ -25,7 +25,7 @@ def _norm(v, digits: int):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, digits) + 0.0
+        return float(f"{v:.8e}") if digits > 9 else round(v, digits) + 0.0
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
