@@ -17,8 +17,12 @@ from linkscope.llm.inputs import id_and_text, lower_ascii
 from linkscope.session import work_dir
 from linkscope.streaming.common import latest_rows, parquet_stream, run, table_glob, upsert_sink
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Without this every state partition reserves megabytes of disk before it holds a row.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 SEEN = "digest string, copies long, keep_id long, keep_file string, keep_row long"
 
 
@@ -42,13 +46,15 @@ def remember_texts(spark: SparkSession, source: str, folder: str, digits: int =
     seen = (rows.groupBy("digest").agg(F.count("*").alias("copies"), F.max("at").alias("at"))
             .select("digest", "copies", F.col("at.doc_id").alias("keep_id"),
                     F.col("at.file").alias("keep_file"), F.col("at.row").alias("keep_row")))
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in STATE_SETTINGS}
+    for key, value in STATE_SETTINGS.items():
+        spark.conf.set(key, value)
     try:
         run(seen.writeStream.outputMode("update").foreachBatch(upsert_sink(f"{folder}/seen")),
             f"{folder}/checkpoint")
     finally:
-        spark.conf.set(STATE_STORE, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     return latest_rows(spark, f"{folder}/seen", SEEN, ["digest"])
 
 
