@@ -64,4 +64,5 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
 def lower_ascii(text: Column) -> Column:
     """Lower-case A-Z and leave every other character as it is."""
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-    return F.translate(text, upper, upper.lower())
+    plain = F.octet_length(text) == F.length(text)
+    return F.when(plain, F.lower(text)).otherwise(F.translate(text, upper, upper.lower()))
