@@ -5,15 +5,16 @@ range is therefore cut into one part more than they can differ in, so similar se
 a whole part; the content of a part is a *token* of the document.
 
 1. Documents with equal sets are one from here on.
-2. Similar documents are gathered into groups: each is compared with the most central
-   document of a token they share (the one whose tokens most others have), and links make
-   groups.
-3. The matrix holds every group's union of tokens.  A document can only be similar to a
-   member of a group whose union holds one of its tokens; only those groups are opened, and
-   only members that share the token are compared.
-
-Documents in one group are never compared with each other again, so a family of thousands
-of near copies costs one comparison each, and no similar pair between groups is missed.
+2. Each document is compared with the most central document of every token it shares (the
+   *leader*, whose tokens most others have), and links make groups.
+3. What is left is near the same leader, but not in one group.  Two such documents can only
+   be similar if they differ from the leader in the same shingles, and in how many is known
+   from their distances to it.  The matrix holds every group's union of these differences;
+   only groups that can reach the needed overlap are opened, and only members that share a
+   difference are compared.
+
+A family of thousands of near copies costs about one comparison each, whether they link or
+lie just below the threshold, and no similar pair between groups is missed.
 """
 
 from __future__ import annotations
@@ -157,21 +158,65 @@ def _sets(words: int):
     return rows
 
 
+def _inside(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Which values of ``a`` are in ``b``; both are ascending and not empty."""
+    return b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a
+
+
+def _pairs(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for pair in zip(batch.column("shingles"), batch.column("other_shingles")):
+        yield tuple(np.frombuffer(x.as_buffer(), "u8") for x in pair)
+
+
 def _similar(percent: int):
     """Keep the pairs whose sets reach the similarity."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "shingles"):
             keep = []
-            for a, b in zip(batch.column("shingles"), batch.column("other_shingles")):
-                a, b = (np.frombuffer(x.as_buffer(), "u8") for x in (a, b))
-                both = np.concatenate([a, b])
-                both.sort()
-                shared = int((both[1:] == both[:-1]).sum())
-                keep.append(100 * shared >= percent * (len(both) - shared))
+            for a, b in _pairs(batch):
+                shared = int(_inside(a, b).sum())
+                keep.append(100 * shared >= percent * (len(a) + len(b) - shared))
             yield batch.select(["doc_id", "other_id"]).filter(pa.array(keep, pa.bool_()))
     return rows
 
 
+def leading_differences(own: np.ndarray, leader: np.ndarray, percent: int) -> tuple[bool, int, int, np.ndarray]:
+    """Whether a set links to its leader, their distance, and the differences to look up.
+
+    Let a and b be the distances of two similar sets to their leader, and m the most that
+    similar sets can differ in.  They share at least (a + b - m) / 2 differences, so if both
+    list theirs in one order, the first few of each already have one in common.  Shingles
+    that the leader lacks come first, as they are rare.  The third value says how many of
+    the list count where the set is the closer one of a pair; the whole list counts where it
+    is the farther one.  A linked set is always the closer one, as two linked sets need no
+    comparison.
+    """
+    known = _inside(own, leader)
+    shared = int(known.sum())
+    differences = np.concatenate([own[~known], leader[~_inside(leader, own)]])
+    distance = len(differences)
+    if 100 * shared >= percent * (len(own) + len(leader) - shared):
+        least = (distance * (100 + percent) - (100 - percent) * (len(own) - len(leader))) // (2 * (100 + percent))
+        return True, distance, distance - least, differences[:distance - least]
+    most = len(own) * (100 - percent) // percent
+    return False, distance, most // 2 + 1, differences[:most + 1]
+
+
+def _to_leader(percent: int):
+    """Compare documents with their leaders; list differences where a leader has several."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "shingles"):
+            found = [leading_differences(a, b, percent) for a, b in _pairs(batch)]
+            linked, distance, closer, listed = zip(*found)
+            listed = [x if n > 1 else x[:0] for x, n in zip(listed, batch.column("partners").to_pylist())]
+            bounds = np.cumsum([0, *map(len, listed)]).astype("i4")
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("other_id"), pa.array(linked), pa.array(distance, pa.int32()),
+                 pa.array(closer, pa.int32()), pa.ListArray.from_arrays(bounds, np.concatenate(listed).view("i8"))],
+                names=["doc_id", "other_id", "linked", "distance", "closer", "differences"])
+    return rows
+
+
 def similar_documents(docs: DataFrame, words: int = SHINGLE, percent: int = PERCENT,
                       id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles`` and ``component_id``.
@@ -206,29 +251,39 @@ def _links(docs: DataFrame, copies: DataFrame, words: int, percent: int) -> Data
     sets = stored(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
                   .mapInArrow(_sets(words), "doc_id long, shingles binary"), "shingles")
 
-    def compared(pairs: DataFrame) -> DataFrame:
+    def with_sets(pairs: DataFrame) -> DataFrame:
         other = sets.select(F.col("doc_id").alias("other_id"), F.col("shingles").alias("other_shingles"))
-        return stored(pairs.join(sets, "doc_id").join(other, "other_id")
-                      .select("doc_id", "other_id", "shingles", "other_shingles")
-                      .mapInArrow(_similar(percent), "doc_id long, other_id long"), "links")
+        return pairs.join(sets, "doc_id").join(other, "other_id")
 
     central = members.join(shared, "token").groupBy("doc_id").agg(F.sum("holders").alias("weight"))
-    leaders = stored(members.join(central, "doc_id").groupBy("token").agg(
-        F.max_by("doc_id", F.struct("weight", -F.col("doc_id"))).alias("other_id")), "leaders")
-    nearest = (members.join(leaders, "token").where("doc_id != other_id")
-               .groupBy("doc_id", "other_id").agg(F.count("*").alias("n"))
-               .groupBy("doc_id").agg(F.max_by("other_id", F.struct("n", -F.col("other_id"))).alias("other_id")))
-    links = compared(nearest)
+    leaders = members.join(central, "doc_id").groupBy("token").agg(
+        F.max_by("doc_id", F.struct("weight", -F.col("doc_id"))).alias("other_id"))
+    followers = stored(members.join(leaders, "token").where("doc_id != other_id")
+                       .select("doc_id", "other_id").distinct(), "followers")
+    partners = followers.groupBy("other_id").agg(F.count("*").alias("partners"))
+    near = stored(with_sets(followers.join(partners, "other_id"))
+                  .select("doc_id", "other_id", "partners", "shingles", "other_shingles")
+                  .mapInArrow(_to_leader(percent), "doc_id long, other_id long, linked boolean, distance int, "
+                                                   "closer int, differences array<long>"), "near")
+    links = near.where("linked").select("doc_id", "other_id")
     groups = components(links)
-    grouped = members.join(groups, members["doc_id"] == groups["node"], "left") \
-        .select("token", "doc_id", F.coalesce("component", "doc_id").alias("group"))
-    matrix = grouped.select("token", "group").distinct()
-    between = matrix.groupBy("token").agg(F.count("*").alias("groups")).where("groups > 1").select("token")
-    queries = stored(grouped.join(between, "token"), "queries")
-    opened = queries.select("token", F.col("doc_id").alias("other_id"), F.col("group").alias("other_group"))
-    pairs = queries.join(opened, "token").where("group != other_group and doc_id < other_id") \
-        .select("doc_id", "other_id").distinct()
-    return links.unionByName(compared(pairs))
+    matrix = near.join(groups, near["doc_id"] == groups["node"], "left").select(
+        F.col("other_id").alias("leader"), "doc_id", F.coalesce("component", "doc_id").alias("group"),
+        "linked", "distance", "closer", F.posexplode("differences").alias("place", "difference"))
+    key = ["leader", "difference"]
+    between = matrix.groupBy(*key).agg(F.min("group").alias("low"), F.max("group").alias("high")) \
+        .where("low < high").select(*key)
+    queries = stored(matrix.join(between, key), "queries")
+    opened = queries.where("place < closer").select(
+        *key, F.col("doc_id").alias("other_id"), F.col("group").alias("other_group"),
+        F.col("linked").alias("other_linked"), F.col("distance").alias("other_distance"))
+    pairs = queries.where("not linked").join(opened, key) \
+        .where("group != other_group and (other_linked or other_distance <= distance)") \
+        .select(F.least("doc_id", "other_id").alias("doc_id"), F.greatest("doc_id", "other_id").alias("other_id")) \
+        .distinct()
+    found = with_sets(pairs).select("doc_id", "other_id", "shingles", "other_shingles") \
+        .mapInArrow(_similar(percent), "doc_id long, other_id long")
+    return links.unionByName(stored(found, "links"))
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

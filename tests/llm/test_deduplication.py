@@ -1,8 +1,10 @@
 """Exact, line and passage deduplication and the similarity join against brute force."""
 
 import hashlib
+import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from linkscope.llm import exact_dedup, jaccard_join, line_dedup, substring_dedup
@@ -37,6 +39,30 @@ def test_the_state_goes_on_with_new_files(spark, scratch):
     assert {(r.keep_id, r.copies) for r in seen.collect()} == {(10, 2), (1, 1)}
 
 
+@pytest.mark.parametrize("percent", [90, 80, 55])
+def test_similar_sets_list_a_common_difference_from_their_leader(percent):
+    pick, several = random.Random(percent), 0
+    for _ in range(150):
+        leader = set(pick.sample(range(200), pick.randint(5, 60)))
+        family = []
+        for _ in range(25):
+            own = set(pick.choice([leader, *(member[0] for member in family)]))
+            for _ in range(pick.randint(0, 4)):
+                own.discard(pick.choice(sorted(leader)))
+                own |= {pick.randrange(200, 215)} if pick.random() < 0.8 else set()
+            own = own or {0}
+            listed = jaccard_join.leading_differences(
+                *(np.array(sorted(x), "u8") for x in (own, leader)), percent)
+            family.append((own, *listed))
+        for own, linked, distance, _, listed in family:
+            for other, other_linked, other_distance, closer, other_listed in family:
+                similar = 100 * len(own & other) >= percent * len(own | other) and own != other
+                if similar and not linked and (other_linked or other_distance <= distance):
+                    several += 1
+                    assert set(listed.tolist()) & set(other_listed[:closer].tolist())
+    assert several > 100
+
+
 @pytest.mark.parametrize("words, percent", [(3, 90), (1, 80)])
 def test_similar_documents_equal_brute_force(spark, words, percent):
     texts = edited_texts(6, 250)
