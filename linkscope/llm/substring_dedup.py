@@ -74,7 +74,8 @@ def _anchors(window: int):
 def _passages(window: int):
     """The words of a document's shared runs, as 32-bit hashes, with the shard they go to."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, limit=SLICE):
+        sharing = (batch.filter(batch.column("shared").is_valid()) for batch in batches)
+        for batch in slices(sharing, limit=SLICE):
             words = Words.of(batch.column("text"))
             short = (words.hashes >> np.uint64(32)).astype("u4")
             whole, place = words.sequences(window)
@@ -210,7 +211,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id"
     common = stored(repeated_keys(docs, _anchors(window), "anchor"), "anchors")
     shared = anchors.join(common, "anchor").groupBy("doc_id").agg(
         F.collect_set(F.struct("anchor", "holders")).alias("shared"))
-    passages = docs.join(shared, "doc_id").mapInArrow(
+    # Both joins with the texts are left joins, so that one shuffle of the texts serves both.
+    passages = docs.join(shared, "doc_id", "left").mapInArrow(
         _passages(window), "shard long, doc_id long, first int, words binary")
     repeats = passages.repartition("shard").sortWithinPartitions("shard") \
         .mapInArrow(_search(window), "doc_id long, first int")
