@@ -35,6 +35,8 @@ SHINGLE = 3
 PERCENT = 90
 SLICE = 2 << 20
 MOST_DEALS = 64
+LARGE_FAMILY = 64
+FAMILY_SAMPLE = 32
 
 
 def shingle_sets(column: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -180,13 +182,25 @@ def _similar(percent: int):
     return rows
 
 
-def leading_differences(own: np.ndarray, leader: np.ndarray, percent: int) -> tuple[bool, int, int, np.ndarray]:
+def _each_shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, "shingles"):
+        sets = [np.frombuffer(x.as_buffer(), "i8") for x in batch.column("shingles")]
+        owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("other_id").take(pa.array(owner)), pa.array(np.concatenate(sets))],
+            names=["other_id", "shingle"])
+
+
+def leading_differences(own: np.ndarray, leader: np.ndarray, percent: int,
+                        common: np.ndarray | None = None) -> tuple[bool, int, int, np.ndarray]:
     """Whether a set links to its leader, their distance, and the differences to look up.
 
     Let a and b be the distances of two similar sets to their leader, and m the most that
     similar sets can differ in.  They share at least (a + b - m) / 2 differences, so if both
-    list theirs in one order, the first few of each already have one in common.  Shingles
-    that the leader lacks come first, as they are rare.  The third value says how many of
+    list theirs in one order, the first few of each already have one in common.  Rare ones
+    come first: shingles that the leader lacks, then its own, and last those that are
+    ``common`` around this leader, from the rarest on.  Any order finds all pairs; a good one
+    compares few others.  The third value says how many of
     the list count where the set is the closer one of a pair; the whole list counts where it
     is the farther one.  A linked set is always the closer one, as two linked sets need no
     comparison.
@@ -195,6 +209,10 @@ def leading_differences(own: np.ndarray, leader: np.ndarray, percent: int) -> tu
     shared = int(known.sum())
     differences = np.concatenate([own[~known], leader[~_inside(leader, own)]])
     distance = len(differences)
+    if common is not None and len(common):
+        by_value = np.argsort(common)
+        at = by_value[np.searchsorted(common, differences, sorter=by_value).clip(max=len(common) - 1)]
+        differences = differences[np.argsort(np.where(common[at] == differences, at, -1), kind="stable")]
     if 100 * shared >= percent * (len(own) + len(leader) - shared):
         least = (distance * (100 + percent) - (100 - percent) * (len(own) - len(leader))) // (2 * (100 + percent))
         return True, distance, distance - least, differences[:distance - least]
@@ -206,7 +224,8 @@ def _to_leader(percent: int):
     """Compare documents with their leaders; list differences where a leader has several."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "shingles"):
-            found = [leading_differences(a, b, percent) for a, b in _pairs(batch)]
+            common = (x.values.to_numpy().view("u8") if x.is_valid else None for x in batch.column("common"))
+            found = [leading_differences(*pair, percent, x) for pair, x in zip(_pairs(batch), common)]
             linked, distance, closer, listed = zip(*found)
             listed = [x if n > 1 else x[:0] for x, n in zip(listed, batch.column("partners").to_pylist())]
             bounds = np.cumsum([0, *map(len, listed)]).astype("i4")
@@ -261,8 +280,16 @@ def _links(docs: DataFrame, copies: DataFrame, words: int, percent: int) -> Data
     followers = stored(members.join(leaders, "token").where("doc_id != other_id")
                        .select("doc_id", "other_id").distinct(), "followers")
     partners = followers.groupBy("other_id").agg(F.count("*").alias("partners"))
-    near = stored(with_sets(followers.join(partners, "other_id"))
-                  .select("doc_id", "other_id", "partners", "shingles", "other_shingles")
+    followers = stored(followers.join(partners, "other_id"), "partners")
+    # A few members of each large family show which shingles are common in it.
+    sample = followers.where(F.col("partners") >= LARGE_FAMILY) \
+        .where(F.pmod(F.xxhash64("doc_id", "other_id"), "partners") < FAMILY_SAMPLE)
+    common = sample.join(sets, "doc_id").select("other_id", "shingles") \
+        .mapInArrow(_each_shingle, "other_id long, shingle long") \
+        .groupBy("other_id", "shingle").agg(F.count("*").alias("n")).where("n > 1") \
+        .groupBy("other_id").agg(F.sort_array(F.collect_list(F.struct("n", "shingle")))["shingle"].alias("common"))
+    near = stored(with_sets(followers).join(stored(common, "common"), "other_id", "left")
+                  .select("doc_id", "other_id", "partners", "shingles", "other_shingles", "common")
                   .mapInArrow(_to_leader(percent), "doc_id long, other_id long, linked boolean, distance int, "
                                                    "closer int, differences array<long>"), "near")
     links = near.where("linked").select("doc_id", "other_id")
@@ -276,9 +303,13 @@ def _links(docs: DataFrame, copies: DataFrame, words: int, percent: int) -> Data
     queries = stored(matrix.join(between, key), "queries")
     opened = queries.where("place < closer").select(
         *key, F.col("doc_id").alias("other_id"), F.col("group").alias("other_group"),
-        F.col("linked").alias("other_linked"), F.col("distance").alias("other_distance"))
+        F.col("linked").alias("other_linked"), F.col("distance").alias("other_distance"),
+        F.col("place").alias("other_place"))
+    # From their first common difference on, two similar sets have enough left to share.
+    enough = ("2 * least(distance - place, other_distance - other_place)"
+              " >= distance + other_distance - 2 * closer + 1")
     pairs = queries.where("not linked").join(opened, key) \
-        .where("group != other_group and (other_linked or other_distance <= distance)") \
+        .where("group != other_group and (other_linked or other_distance <= distance)").where(enough) \
         .select(F.least("doc_id", "other_id").alias("doc_id"), F.greatest("doc_id", "other_id").alias("other_id")) \
         .distinct()
     found = with_sets(pairs).select("doc_id", "other_id", "shingles", "other_shingles") \

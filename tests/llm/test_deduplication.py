@@ -44,7 +44,7 @@ def test_similar_sets_list_a_common_difference_from_their_leader(percent):
     pick, several = random.Random(percent), 0
     for _ in range(150):
         leader = set(pick.sample(range(200), pick.randint(5, 60)))
-        family = []
+        family, common = [], np.array(pick.sample(range(215), pick.choice([0, 40])), "u8")
         for _ in range(25):
             own = set(pick.choice([leader, *(member[0] for member in family)]))
             for _ in range(pick.randint(0, 4)):
@@ -52,14 +52,17 @@ def test_similar_sets_list_a_common_difference_from_their_leader(percent):
                 own |= {pick.randrange(200, 215)} if pick.random() < 0.8 else set()
             own = own or {0}
             listed = jaccard_join.leading_differences(
-                *(np.array(sorted(x), "u8") for x in (own, leader)), percent)
+                *(np.array(sorted(x), "u8") for x in (own, leader)), percent, common)
             family.append((own, *listed))
-        for own, linked, distance, _, listed in family:
+        for own, linked, distance, half, listed in family:
             for other, other_linked, other_distance, closer, other_listed in family:
                 similar = 100 * len(own & other) >= percent * len(own | other) and own != other
                 if similar and not linked and (other_linked or other_distance <= distance):
                     several += 1
-                    assert set(listed.tolist()) & set(other_listed[:closer].tolist())
+                    places = {x: n for n, x in enumerate(other_listed[:closer].tolist())}
+                    left = [min(distance - n, other_distance - places[x])
+                            for n, x in enumerate(listed.tolist()) if x in places]
+                    assert left and 2 * max(left) >= distance + other_distance - 2 * half + 1
     assert several > 100
 
 
