@@ -11,8 +11,8 @@ Scale notes:
 * Out-degrees are a partial (map-side combined) aggregate, so a directory host with a
   large share of all links costs one row per map task, not a hot reduce task.
 * Sources above the out-degree limit are removed with an anti join against the small
-  set of pruned sources, which adaptive execution broadcasts once its measured size is
-  below the broadcast threshold.  After pruning every source has at most ``limit``
+  set of pruned sources.  That set is stored first, so Spark knows its size when it plans
+  the join and drops their links while it scans, before any shuffle.  After pruning every source has at most ``limit``
   rows, so the join that attaches 1/out-degree has bounded keys.
 * The matrix is hash-partitioned and sorted by ``src`` once and persisted.  Each round
   only the vector (one row per host) is shuffled to meet it (or broadcast, when adaptive
@@ -26,6 +26,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linkscope.session import work_dir
+from linkscope.sources.stage import materialize
+
 DEFAULT_MAX_OUT_DEGREE = 1000
 DEFAULT_ROUNDS = 10
 
@@ -47,9 +50,15 @@ def pruned_sources(edges: DataFrame, max_out_degree: int = DEFAULT_MAX_OUT_DEGRE
     return out_degree(edges).where(F.col("out_degree") > F.lit(max_out_degree))
 
 
+def _stored_hubs(degrees: DataFrame, max_out_degree: int) -> DataFrame:
+    """The sources above the limit as a table of known size: src."""
+    hubs = degrees.where(F.col("out_degree") > F.lit(max_out_degree)).select("src")
+    return materialize(hubs, work_dir(degrees.sparkSession, "hubs"))
+
+
 def prune_hubs(edges: DataFrame, max_out_degree: int = DEFAULT_MAX_OUT_DEGREE) -> DataFrame:
     """Drop every row of sources above the limit; all other rows stay (repeats too)."""
-    hubs = pruned_sources(edges, max_out_degree).select("src")
+    hubs = _stored_hubs(out_degree(edges), max_out_degree)
     return edges.join(hubs, "src", "left_anti").select("src", "dst")
 
 
@@ -61,8 +70,8 @@ def transition_matrix(edges: DataFrame, max_out_degree: int = DEFAULT_MAX_OUT_DE
     degree table is small, adaptive execution broadcasts it and the links are never
     shuffled.
     """
-    degrees = out_degree(edges)
-    hubs = degrees.where(F.col("out_degree") > F.lit(max_out_degree)).select("src")
+    degrees = materialize(out_degree(edges), work_dir(edges.sparkSession, "degrees"))
+    hubs = _stored_hubs(degrees, max_out_degree)
     kept = edges.join(hubs, "src", "left_anti")
     weights = degrees.where(F.col("out_degree") <= F.lit(max_out_degree))
     return kept.join(weights, "src", "inner").select(

@@ -79,11 +79,20 @@ def test_matrix_is_not_shuffled_inside_the_loop(spark, scratch):
         cached.unpersist()
 
 
-def test_hub_links_are_dropped_before_the_weight_join(spark):
-    m = graph.transition_matrix(tables.host_links(spark, data_dir("sf0.001")))
-    m.collect()
-    text = _plan(m)
-    anti = text.find("LeftAnti")
-    inner = text.find("Inner")
-    assert anti > inner > -1   # in the printed tree the anti join sits below the weight join
-    assert "Window" not in text
+def test_hub_links_are_dropped_before_any_shuffle(spark):
+    edges = tables.host_links(spark, data_dir("sf0.001"))
+    settings = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    try:
+        for name in settings:   # above the size of the hub set, below that of the degrees
+            spark.conf.set(name, "2000")
+        m = graph.transition_matrix(edges)
+        m.collect()
+        plan = _plan(m)
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    anti = next(n for n, line in enumerate(plan.splitlines()) if "LeftAnti" in line)
+    assert "BroadcastHashJoin" in plan.splitlines()[anti]
+    assert "SortMergeJoin" in plan[:plan.index("LeftAnti")]
+    below = "\n".join(plan.splitlines()[anti:])
+    assert "hashpartitioning(src" not in below[:below.index("FileScan")]
