@@ -1,9 +1,11 @@
 """Token counts by greedy longest match, without building the pieces.
 
-A word is cut from the left into the longest pieces that the vocabulary holds.  The
+A word is cut from the left into the longest pieces that the vocabulary holds.  Words are
+read as the bytes of their text, as the vocabulary is, and the last byte carries the mark of
+a word's end.  A vocabulary with a piece for every byte therefore cuts every word.  The
 vocabulary becomes a trie.  Where no edge goes on, a failure link leads to the node that
 is reached after the pieces found so far are taken off, and the number of those pieces is
-stored with the link.  One walk over a word's characters therefore gives its count in
+stored with the link.  One walk over a word's bytes therefore gives its count in
 linear time.  Words repeat, so each worker remembers the counts of the words it has met.
 """
 
@@ -25,17 +27,20 @@ WORD_END = "</w>"
 class LongestMatch(dict):
     """Word -> number of pieces; a word that cannot be cut counts as one unknown piece.
 
-    ``vocabulary`` holds the pieces; those that may only end a word carry ``word_end``.
+    ``vocabulary`` holds the pieces in byte characters (see
+    :func:`linkscope.llm.token_ids.byte_characters`); those that end a word, and only those,
+    carry ``word_end``.
     """
 
     def __init__(self, vocabulary: Iterable[str], word_end: str = WORD_END):
         super().__init__()
+        self.word_end = word_end
         self.edges: list[dict[str, int]] = [{}]
         accepts = [False]
         for piece in vocabulary:
             end = piece.endswith(word_end) and piece != word_end
             node = 0
-            for symbol in [*(piece[: -len(word_end)] if end else piece), *([word_end] if end else [])]:
+            for symbol in self._ended(piece[: -len(word_end)]) if end else piece:
                 at = self.edges[node].get(symbol)
                 if at is None:
                     at = self.edges[node][symbol] = len(self.edges)
@@ -43,11 +48,14 @@ class LongestMatch(dict):
                     accepts.append(False)
                 node = at
             accepts[node] = True
-        self.word_end = word_end
         self.link = [-1] * len(self.edges)
         self.popped = [0] * len(self.edges)
         self._set_links(accepts)
 
+    def _ended(self, characters: str) -> list[str]:
+        """The symbols of a word's end: the mark belongs to the last character."""
+        return [*characters[:-1], characters[-1] + self.word_end]
+
     def _set_links(self, accepts: list[bool]) -> None:
         """Breadth first: a node's link follows from its parent's."""
         level = [0]
@@ -70,7 +78,8 @@ class LongestMatch(dict):
     def __missing__(self, word: str) -> int:
         edges, link, popped = self.edges, self.link, self.popped
         node = count = 0
-        for symbol in [*word, self.word_end] if word else ():
+        written = word.encode().decode("latin-1").translate(WRITTEN_BYTES)
+        for symbol in self._ended(written) if word else ():
             while symbol not in edges[node]:
                 count += popped[node]
                 node = link[node]
@@ -97,16 +106,15 @@ def count_pieces(docs: DataFrame, tokenizer: str, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
     """One row per document: ``doc_id``, ``n_words`` and ``n_pieces``.
 
-    Words stand between white space and are lower-cased, as the vocabulary is.  A
-    vocabulary in byte characters is read back to text first; pieces that are no whole
-    characters are left out.  A null, empty or blank text has no words and no pieces.
+    Words stand between white space and are lower-cased, as the vocabulary is.  A null,
+    empty or blank text has no words and no pieces.
     """
     definition = docs.sparkSession.sparkContext.broadcast(read_definition(tokenizer))
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key = definition.value
         if key not in _AUTOMATA:
-            _AUTOMATA[key] = LongestMatch(text_vocabulary(key))
+            _AUTOMATA[key] = LongestMatch(json.loads(key)["model"]["vocab"])
         of = _AUTOMATA[key].__getitem__
         for batch in slices(batches):
             words = [t.lower().split() for t in batch.column("text").to_pylist()]
@@ -119,20 +127,6 @@ def count_pieces(docs: DataFrame, tokenizer: str, id_col: str = "doc_id",
         counts, "doc_id long, n_words long, n_pieces long")
 
 
-def text_vocabulary(definition: str, word_end: str = WORD_END) -> list[str]:
-    """The pieces of a byte-level vocabulary as text, word ends kept."""
-    byte_of, pieces = {c: b for b, c in WRITTEN_BYTES.items()}, []
-    for piece in json.loads(definition)["model"]["vocab"]:
-        end = word_end if piece.endswith(word_end) else ""
-        body = piece[: len(piece) - len(end)]
-        if body and all(c in byte_of for c in body):
-            try:
-                pieces.append(bytes(byte_of[c] for c in body).decode() + end)
-            except UnicodeDecodeError:
-                continue
-    return pieces
-
-
 def document_piece_counts(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Count the word pieces of every whole document."""
     return count_pieces(documents(spark, tables_dir), tokenizer or tokenizer_file("word_bpe_49k.json"))

@@ -1,5 +1,6 @@
 """Token ids, packing, round trips and piece counts against the tokenizers library."""
 
+import json
 import random
 import zlib
 
@@ -67,19 +68,34 @@ def test_round_trip_and_empty_table(spark):
                                   tokenizer_file("word_bpe_49k.json")).count() == 0
 
 
+def greedy_count(word, pieces):
+    """Longest pieces from the left, the mark of the end on the last symbol; 1 if there is no way."""
+    symbols, count = [*word[:-1], word[-1] + "</w>"], 0
+    while symbols:
+        size = next((n for n in range(len(symbols), 0, -1) if "".join(symbols[:n]) in pieces), 0)
+        if not size:
+            return 1
+        symbols, count = symbols[size:], count + 1
+    return count
+
+
 def test_piece_counts_equal_greedy_matching():
     pieces = ["a", "b", "ab", "abc", "bcd", "d</w>", "c", "cd</w>", "b</w>", "a</w>"]
     automaton, pick = word_pieces.LongestMatch(pieces), random.Random(5)
-
-    def greedy(word):
-        symbols, count = [*word, "</w>"], 0
-        while symbols:
-            size = next((n for n in range(len(symbols), 0, -1) if "".join(symbols[:n]) in pieces), 0)
-            if not size:
-                return 1
-            symbols, count = symbols[size:], count + 1
-        return count
-
     for _ in range(3000):
         word = "".join(pick.choices("abcd", k=pick.randint(1, 9)))
-        assert automaton[word] == greedy(word), word
+        assert automaton[word] == greedy_count(word, pieces), word
+
+
+def test_the_vocabulary_cuts_every_word(spark):
+    tokenizer = tokenizer_file("word_bpe_49k.json")
+    pieces = json.loads(token_ids.read_definition(tokenizer))["model"]["vocab"]
+    rows = [None, "", " \n", "hast", "Hast du Straßen", "我们今天去公园看花", "Ελληνικά слова", "a\x00b \x7f",
+            *texts(6, 200)]
+    counts = {r.doc_id: r for r in word_pieces.count_pieces(odd_documents(spark, rows), tokenizer).collect()}
+    for doc_id, text in enumerate(rows):
+        words = [w.encode().decode("latin-1").translate(token_ids.WRITTEN_BYTES)
+                 for w in (text or "").lower().split()]
+        assert counts[doc_id].n_words == len(words)
+        assert counts[doc_id].n_pieces == sum(greedy_count(w, pieces) for w in words), text
+    assert counts[3].n_pieces == 2 and counts[5].n_pieces > 9
