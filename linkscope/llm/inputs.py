@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -19,10 +19,14 @@ def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, "documents"))
 
 
-def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The two columns an operator needs, under fixed names; a null text counts as empty."""
+def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                keep: Sequence[str] = ()) -> DataFrame:
+    """The two columns an operator needs, under fixed names, and those to ``keep``.
+
+    A null text counts as empty.
+    """
     return docs.select(docs[id_col].cast("long").alias("doc_id"),
-                       F.coalesce(docs[text_col], F.lit("")).alias("text"))
+                       F.coalesce(docs[text_col], F.lit("")).alias("text"), *(docs[c] for c in keep))
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:

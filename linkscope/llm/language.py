@@ -8,7 +8,7 @@ with the largest share of the chosen set is the text's language, its share the s
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -113,13 +113,18 @@ def mixture(text: np.ndarray, count: np.ndarray, odds: np.ndarray, texts: int) -
 
 
 def identify(docs: DataFrame, languages: list[str], table: np.ndarray, id_col: str = "doc_id",
-             text_col: str = "text") -> DataFrame:
+             text_col: str = "text", keep: Sequence[str] = ()) -> DataFrame:
     """One row per document: its main language, that language's share, and all languages found.
 
+    ``keep`` names columns of ``docs`` that are returned as well; a null ``text`` comes back empty.
+
     A text without any letter, an empty or null text, and every text when no language was
     learned, is ``und`` with score 0.  Equal shares go to the language that sorts first.
     """
     model = docs.sparkSession.sparkContext.broadcast(table)
+    keep = [c for c in keep if c != "doc_id"]
+    rows = id_and_text(docs, id_col, text_col, [c for c in keep if c != "text"])
+    kept = "".join(f", `{c}` {rows.schema[c].dataType.simpleString()}" for c in keep)
 
     def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -140,11 +145,11 @@ def identify(docs: DataFrame, languages: list[str], table: np.ndarray, id_col: s
             names = ("lang_pred", "score", "languages")
             types = (pa.string(), pa.float64(), pa.list_(pa.string()))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *(pa.array(c, t) for c, t in zip(zip(*rows), types))],
-                names=["doc_id", *names])
+                [batch.column("doc_id"), *(pa.array(c, t) for c, t in zip(zip(*rows), types)),
+                 *map(batch.column, keep)], names=["doc_id", *names, *keep])
 
-    return id_and_text(docs, id_col, text_col).mapInArrow(
-        predicted, "doc_id long, lang_pred string, score double, languages array<string>")
+    return rows.mapInArrow(
+        predicted, "doc_id long, lang_pred string, score double, languages array<string>" + kept)
 
 
 def document_languages(spark: SparkSession, tables_dir: str, texts_per_language: int = 2000) -> DataFrame:
