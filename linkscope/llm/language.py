@@ -1,9 +1,9 @@
 """Language identification of texts that may mix several languages.
 
 A text's three-byte grams are taken as drawn from a mixture of languages.  Expectation
-maximisation estimates the share of each language; sets of one, two and three languages
-are compared by their likelihood less a penalty for every further language.  The language
-with the largest share of the chosen set is the text's language, its share the score.
+maximisation estimates the share of each language; sets of one, two and more languages are
+compared by their likelihood less a penalty for every further language, until not even the
+best mixture of all languages could make up for the next penalty.  The language with the largest share of the chosen set is the text's language, its share the score.
 """
 
 from __future__ import annotations
@@ -20,7 +20,6 @@ from linkscope.llm.words import text_bytes
 
 GRAM_BITS = 16
 UNKNOWN = "und"
-MOST_LANGUAGES = 3
 ROUNDS = 12
 PENALTY = 8.0
 LETTERS = np.full(256, 32, "u1")
@@ -78,37 +77,52 @@ def learn_languages(docs: DataFrame, texts_per_language: int = 2000, id_col: str
     return languages, table / table.sum(0)
 
 
+def _fit(text: np.ndarray, count: np.ndarray, odds: np.ndarray,
+         shares: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Shares after some rounds, their log likelihood, and a bound that no shares exceed."""
+    firsts = np.searchsorted(text, np.arange(len(shares)))
+    filled = np.flatnonzero(np.diff(np.append(firsts, len(text))))
+    firsts = firsts[filled]
+    total = np.add.reduceat(count, firsts)
+    for _ in range(ROUNDS):
+        drawn = odds * shares[text]
+        drawn *= (count / drawn.sum(1))[:, None]
+        shares = np.zeros(shares.shape)
+        shares[filled] = np.add.reduceat(drawn, firsts) / total[:, None]
+    likely = (odds * shares[text]).sum(1)
+    fitted, bound = np.zeros((2, len(shares)))
+    fitted[filled] = np.add.reduceat(count * np.log(likely), firsts)
+    # The log likelihood is concave, so it stays below its tangent plane.
+    slope = np.add.reduceat(odds * (count / likely)[:, None], firsts)
+    bound[filled] = fitted[filled] + slope.max(1) - total
+    return shares, fitted, bound
+
+
 def mixture(text: np.ndarray, count: np.ndarray, odds: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray]:
     """Shares of each language in each text, and the penalised log likelihood of the set.
 
     ``odds`` has a row per (text, gram) with the gram's probability in each language.
     """
     languages = odds.shape[1]
-    firsts = np.searchsorted(text, np.arange(texts))
-    filled = np.flatnonzero(np.diff(np.append(firsts, len(text))))
-    total = np.zeros(texts)
-    total[filled] = np.add.reduceat(count, firsts[filled])
-
-    def fit(shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        for _ in range(ROUNDS):
-            drawn = odds * shares[text]
-            drawn *= (count / drawn.sum(1))[:, None]
-            shares = np.zeros((texts, languages))
-            shares[filled] = np.add.reduceat(drawn, firsts[filled]) / total[filled, None]
-        fitted = np.zeros(texts)
-        fitted[filled] = np.add.reduceat(count * np.log((odds * shares[text]).sum(1)), firsts[filled])
-        return shares, fitted
-
-    whole, _ = fit(np.full((texts, languages), 1 / languages))
+    penalty = PENALTY * np.log1p(np.bincount(text, count, texts))
+    whole, _, bound = _fit(text, count, odds, np.full((texts, languages), 1 / languages))
     order = np.argsort(-whole, 1, "stable")
     best, value = np.zeros((texts, languages)), np.full(texts, -np.inf)
-    for size in range(1, min(MOST_LANGUAGES, languages) + 1):
-        start = np.zeros((texts, languages))
-        np.put_along_axis(start, order[:, :size], 1 / size, 1)
-        shares, fitted = fit(start)
-        fitted -= PENALTY * (size - 1) * np.log1p(total)
-        better = fitted > value
-        best[better], value[better] = shares[better], fitted[better]
+    left = np.unique(text)
+    value[np.bincount(text, minlength=texts) == 0] = 0
+    for size in range(1, languages + 1):
+        going = bound[left] - penalty[left] * (size - 1) > value[left]
+        if not going.all():
+            rows = going[np.searchsorted(left, text)]
+            text, count, odds, left = text[rows], count[rows], odds[rows], left[going]
+        if not len(left):
+            break
+        start = np.zeros((len(left), languages))
+        np.put_along_axis(start, order[left, :size], 1 / size, 1)
+        shares, fitted, _ = _fit(np.searchsorted(left, text), count, odds, start)
+        fitted -= penalty[left] * (size - 1)
+        better = fitted > value[left]
+        best[left[better]], value[left[better]] = shares[better], fitted[better]
     return best, value
 
 

@@ -55,3 +55,14 @@ def test_mixed_and_unclear_texts(spark):
     assert rows[3].lang_pred in languages and rows[4].languages == ["one"]
     assert rows[5].languages == ["two", "one"] and 0.5 < rows[5].score < 0.8
     assert language.identify(table, [], model[:, :0]).select("lang_pred").distinct().collect()[0][0] == "und"
+
+
+def test_a_text_may_mix_all_languages(spark):
+    words = {"one": "abab abba baab ", "two": "xyxy yxxy xyyx ", "three": "mnmn nmmn mnnm ",
+             "four": "klkl lkkl kllk ", "five": "stst tsst stts "}
+    table = odd_documents(spark, [w * 30 for w in words.values()]).withColumn(
+        "lang", F.element_at(F.array(*map(F.lit, words)), F.col("doc_id").cast("int") + 1))
+    languages, model = language.learn_languages(table)
+    mixed = "".join(w * 20 * (n + 2) for n, w in enumerate(words.values()))
+    row = language.identify(odd_documents(spark, [mixed]), languages, model).first()
+    assert row.languages == ["five", "four", "three", "two", "one"] and abs(row.score - 6 / 20) < 0.02
