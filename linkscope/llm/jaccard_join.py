@@ -9,9 +9,9 @@ a whole part; the content of a part is a *token* of the document.
    *leader*, whose tokens most others have), and links make groups.
 3. What is left is near the same leader, but not in one group.  Two such documents can only
    be similar if they differ from the leader in the same shingles, and in how many is known
-   from their distances to it.  The matrix holds every group's union of these differences;
-   only groups that can reach the needed overlap are opened, and only members that share a
-   difference are compared.
+   from their distances to it.  The matrix holds these differences, the rarest first and no
+   more of them than are needed to meet; only members of different groups that have one in
+   common, and enough others after it to reach the needed overlap, are compared.
 
 A family of thousands of near copies costs about one comparison each, whether they link or
 lie just below the threshold, and no similar pair between groups is missed.
