@@ -60,10 +60,11 @@ class Words:
     firsts: np.ndarray
 
     @classmethod
-    def of(cls, column: pa.Array, letters: np.ndarray = AS_IS) -> Words:
+    def of(cls, column: pa.Array, letters: np.ndarray = AS_IS, between: np.ndarray = SPACE) -> Words:
+        """Words stand between the bytes marked in ``between`` and are hashed as ``letters`` writes them."""
         data, bounds = text_bytes(column)
         inside = np.zeros(len(data) + 1, bool)
-        inside[:-1] = ~SPACE[data]
+        inside[:-1] = ~between[data]
         starts = inside[:-1].copy()
         starts[1:] &= ~inside[:-2]
         heads = bounds[:-1][bounds[:-1] < len(data)]
