@@ -67,6 +67,12 @@ def java_double_string(col: Column | str) -> Column:
     return c.cast("string")
 
 
+def significant(col: Column | str, digits: int) -> Column:
+    """A double rounded to a number of significant digits (NULL stays NULL)."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.when(c.isNotNull(), F.format_string(f"%.{digits - 1}e", c).try_cast("double"))
+
+
 def is_upper_tag(tag: Column | str) -> Column:
     """True when a tag is non-empty and equals its own upper-casing (TOKEN, 123)."""
     t = F.col(tag) if isinstance(tag, str) else tag

@@ -1,6 +1,6 @@
 """Every job by name, each a function of (spark, tables_dir) returning a DataFrame."""
 
-from linkscope.plans import corpus, feed, index, ranking, requests, search, sketches
+from linkscope.plans import corpus, feed, index, ranking, relevance, requests, search, sketches
 from linkscope.streaming import corpus as stream_corpus
 from linkscope.streaming import feed as stream_feed
 from linkscope.streaming import requests as stream_requests
@@ -31,6 +31,8 @@ JOBS = {
     "keyword_count": search.keyword_count,
     "case_variant_counts": search.case_variant_counts,
     "ranked_keyword_search": search.ranked_keyword_search,
+    "relevance_search": relevance.relevance_search,
+    "keyword_suggestions": relevance.keyword_suggestions,
     "batch_keyword_search": requests.batch_keyword_search,
     "batch_indexed_search": requests.batch_indexed_search,
     "batch_keyword_count": requests.batch_keyword_count,

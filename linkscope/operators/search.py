@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkscope.functions.text import case_fold
+from linkscope.functions.text import case_fold, is_upper_tag
 from linkscope.operators.corpus import (
     BLOCK_LINES,
     attribute_to_headers,
@@ -40,6 +40,14 @@ def keyword_hits(lines: DataFrame, keyword: str, block_lines: int = BLOCK_LINES)
     return attributed.where(~is_header()).select("shard", "line_no", "doc_id", "url", "term")
 
 
+def record_hits(corpus: DataFrame, keyword: str) -> DataFrame:
+    """Matching entries of framed records with their url: shard, doc_id, url, term."""
+    entry = F.col("entry")
+    return corpus.select("shard", "doc_id", "url", F.explode("entries").alias("entry")) \
+        .select("shard", "doc_id", "url", entry["tag"].alias("tag"), entry["term"].alias("term")) \
+        .where(is_upper_tag("tag") & keyword_match("term", keyword)).drop("tag")
+
+
 def keyword_search(lines: DataFrame, keyword: str, block_lines: int = BLOCK_LINES) -> DataFrame:
     """URL of every matching occurrence, sorted by url (code points, NULL first)."""
     return keyword_hits(lines, keyword, block_lines).select("url") \

@@ -12,29 +12,31 @@ from pyspark.sql import functions as F
 
 from linkscope.plans import corpus as corpus_sql
 from linkscope.operators import index as ops
-from linkscope.session import ensure_checkpoint_dir, work_dir
-from linkscope.sources import index_store, tables
+from linkscope.session import lasting_dir, table_path, work_dir
+from linkscope.sources import index_store, index_sync, tables
+from linkscope.sources.stage import materialize
 
 DEFAULT_KEYWORD = "colydensul"
 
 
 def default_index_dir(spark: SparkSession, tables_dir: str) -> str:
-    """The shared index location of a table folder, below the checkpoint folder.
+    """The lasting index location of a table folder, on shared storage.
 
-    Searches over the same corpus reuse it: each builds only the shards that lack a
-    finished index, as ``refresh_index`` does.
+    Searches over the same corpus reuse it, in later sessions too.
     """
     key = hashlib.sha1(os.path.abspath(tables_dir).encode("utf-8")).hexdigest()[:16]
-    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/index-{key}"
+    return lasting_dir(spark, f"index-{key}")
 
 
 def _index_all(spark: SparkSession, tables_dir: str, index_dir: str | None,
                shards: Sequence[int | None] | None = None) -> str:
-    """Make sure the index of the given shards (all when None) exists; return its folder."""
+    """Make sure the index of the given shards (all when None) is that of the table; return its folder.
+
+    The corpus is read only when its files have changed since the index was last used.
+    """
     index_dir = index_dir or default_index_dir(spark, tables_dir)
-    lines = tables.corpus_lines(spark, tables_dir)
-    wanted = shards if shards is not None else index_store.shards_with_lines(lines, None)
-    index_store.refresh_index(lines, index_dir, wanted)
+    index_sync.sync_with_table(tables.corpus_lines(spark, tables_dir), table_path(tables_dir, "corpus_lines"),
+                               index_dir, shards)
     return index_dir
 
 
@@ -85,31 +87,32 @@ def lookup_postings(spark: SparkSession, tables_dir: str, keyword: str = DEFAULT
 
 def indexed_search(spark: SparkSession, tables_dir: str, keyword: str = DEFAULT_KEYWORD,
                    shards: Sequence[int | None] | None = None,
-                   index_dir: str | None = None) -> DataFrame:
+                   index_dir: str | None = None, out_dir: str | None = None) -> DataFrame:
     """Exact keyword lookup in the stored index: request_pos, shard, doc_id, url.
 
-    Only the requested shards' folders are read.  The shards without a hit are
-    available from ``shards_without_match``.
+    Only the requested shards' folders are read.  ``<out_dir>/hits`` keeps the result,
+    ``<out_dir>/misses`` the requested shards without a hit.
     """
-    index_dir = _index_all(spark, tables_dir, index_dir)
-    postings = index_store.load_postings(spark, index_dir, shards)
-    urls = index_store.load_urls(spark, index_dir, shards)
-    corpus_shards = tables.corpus_lines(spark, tables_dir).select("shard")
-    return ops.indexed_search(postings, urls, keyword, shards, corpus_shards)
+    index_dir = _index_all(spark, tables_dir, index_dir, shards)
+    return search_index(spark, index_dir, keyword, shards, out_dir)[0]
 
 
-def indexed_search_with_misses(spark: SparkSession, index_dir: str, keyword: str | None,
-                               shards: Sequence[int | None] | None) -> tuple[DataFrame, DataFrame]:
-    """Hits and the requested shards without a hit, from a stored index."""
+def search_index(spark: SparkSession, index_dir: str, keyword: str | None, shards: Sequence[int | None] | None = None,
+                 out_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Hits, and the requested shards without one, of a keyword in a stored index.
+
+    Without a list of shards all that the index knows are searched in ascending order.
+    Both results are stored in ``out_dir``.
+    """
+    out_dir = (out_dir or work_dir(spark, "indexed_search")).rstrip("/")
     postings = index_store.load_postings(spark, index_dir, shards)
     urls = index_store.load_urls(spark, index_dir, shards)
-    hits = ops.indexed_search(postings, urls, keyword, shards)
-    if shards is None:
-        requested = sorted(index_store.partition_shards(spark, index_dir.rstrip("/") + "/urls"))
-    else:
-        requested = list(shards)
-    misses = ops.shards_without_match(postings, keyword, requested)
-    return hits, misses
+    known = index_store.catalogue(spark, index_dir).select("shard")
+    hits = materialize(ops.indexed_search(postings, urls, keyword, shards, known), f"{out_dir}/hits")
+    requested = known if shards is None else ops.request_positions(spark, shards).where("shard is not null")
+    misses = materialize(requested.join(hits.select("shard").distinct(), "shard", "left_anti").select("shard"),
+                         f"{out_dir}/misses")
+    return hits.orderBy("request_pos", "doc_id"), misses
 
 
 def shards_without_match(spark: SparkSession, tables_dir: str, keyword: str = "Straße",
@@ -204,11 +207,12 @@ def parse_search_arguments(args: Sequence[str]) -> tuple[str, list[int]] | None:
 
 def search_command(spark: SparkSession, tables_dir: str,
                    args: Sequence[str] = ("-k", DEFAULT_KEYWORD, "data"),
-                   index_dir: str | None = None) -> DataFrame:
+                   index_dir: str | None = None, out_dir: str | None = None) -> DataFrame:
     """Command-line indexed search over the corpus of ``tables_dir``.
 
     Missing shard indexes are built first (as ``refresh_index`` does).  Unparsable
-    shard arguments are reported on stderr and give no rows.
+    shard arguments are reported on stderr and give no rows.  Hits and requested shards
+    without one are stored in ``out_dir``, as ``indexed_search`` does.
     """
     empty = spark.createDataFrame([], "request_pos INT, shard INT, doc_id BIGINT, url STRING")
     try:
@@ -220,8 +224,7 @@ def search_command(spark: SparkSession, tables_dir: str,
         return empty
     keyword, shards = parsed
     index_dir = _index_all(spark, tables_dir, index_dir, shards)
-    hits, _ = indexed_search_with_misses(spark, index_dir, keyword, shards)
-    return hits
+    return search_index(spark, index_dir, keyword, shards, out_dir)[0]
 
 
 def load_urls(spark: SparkSession, tables_dir: str, shards: Sequence[int | None] | None = None,

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkscope.functions import text
 from linkscope.operators import graph as ops
 from linkscope.session import work_dir
 from linkscope.sources import tables
@@ -34,8 +35,7 @@ REPORT_DIGITS = 12
 
 def significant(col: str):
     """A double rounded to ``REPORT_DIGITS`` significant digits (NULL stays NULL)."""
-    text = F.format_string(f"%.{REPORT_DIGITS - 1}e", F.col(col))
-    return F.when(F.col(col).isNotNull(), text.try_cast("double"))
+    return text.significant(col, REPORT_DIGITS)
 
 
 def rounded(df: DataFrame, col: str = "value") -> DataFrame:

@@ -63,6 +63,8 @@ INDEX_MARKERS = T.StructType([
     T.StructField("postings", T.LongType()),
     T.StructField("documents", T.LongType()),
     T.StructField("occurrences", T.LongType()),
+    T.StructField("digest", T.StringType()),
+    T.StructField("source", T.StringType()),
 ])
 
 MATRIX = T.StructType([

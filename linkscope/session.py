@@ -68,6 +68,15 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def lasting_dir(spark: SparkSession, name: str) -> str:
+    """A folder that later sessions find again, where the cluster names a checkpoint folder.
+
+    Spark gives each session a folder of its own below that one, so this is beside them.
+    """
+    shared = spark.conf.get(CHECKPOINT_CONF, None) or ensure_checkpoint_dir(spark)
+    return f"{shared.rstrip('/')}/{name}"
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Location of a named Parquet table inside a folder of tables."""
     return os.path.join(tables_dir, f"{name}.parquet")

@@ -2,7 +2,7 @@
 
     <index>/postings/shard=N/   shard, term, doc_id, tf    (files range-sorted by term)
     <index>/urls/shard=N/       shard, doc_id, url
-    <index>/markers/shard=N/    finished, postings, documents, occurrences
+    <index>/markers/shard=N/    finished, postings, documents, occurrences, digest, source
 
 A shard is written as: marker "not finished" -> postings -> urls -> marker "finished"
 with its counts.  Each step replaces only the partitions of the shards being written
@@ -12,6 +12,10 @@ any point leaves the shard unfinished, to be rebuilt by the next refresh.
 Postings are range-partitioned on (shard, term) before writing, so a large shard is
 split over many tasks and files, and each file covers a narrow term range: an exact
 term probe skips most row groups through Parquet min/max statistics.
+
+The markers are the catalogue of the index.  ``digest`` stands for the text a shard was
+built from, ``source`` for the files that text was last seen in, so later sessions can
+tell what changed (see ``index_sync``).
 """
 
 from __future__ import annotations
@@ -44,6 +48,12 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def has_files(spark: SparkSession, path: str) -> bool:
+    """Whether a completely written table is stored at ``path``."""
+    fs, jpath = _hadoop_fs(spark, f"{path}/_SUCCESS")
+    return fs.exists(jpath)
+
+
 def partition_shards(spark: SparkSession, path: str) -> set[int]:
     """Shards that have a ``shard=N`` folder under ``path`` (a metadata listing)."""
     fs, jpath = _hadoop_fs(spark, path)
@@ -84,22 +94,50 @@ def finished_shards(spark: SparkSession, index_dir: str) -> set[int]:
     return done
 
 
+def catalogue(spark: SparkSession, index_dir: str) -> DataFrame:
+    """One marker per finished shard of the index, shards without postings included."""
+    markers = _markers(spark, index_dir)
+    if markers is None:
+        return spark.createDataFrame([], schemas.INDEX_MARKERS)
+    return markers.where("finished").select(*schemas.INDEX_MARKERS.names)
+
+
+def mark_shards(spark: SparkSession, index_dir: str, rows: list[tuple]) -> None:
+    """Replace the markers of some shards; ``rows`` have the columns of INDEX_MARKERS."""
+    if rows:
+        _overwrite_shards(spark.createDataFrame(rows, schemas.INDEX_MARKERS).repartition(1),
+                          _paths(index_dir)["markers"])
+
+
 def shards_with_lines(lines: DataFrame, shards: Iterable[int | None] | None) -> list[int]:
     """Distinct shards of ``lines`` among ``shards`` (all when None), ascending."""
     present = select_shards(lines, shards).select("shard").distinct().collect()
     return sorted(r["shard"] for r in present)
 
 
+def shard_digests(lines: DataFrame, shards: Iterable[int | None] | None = None) -> dict[int, str]:
+    """A digest of the numbered lines of every shard that has any (of the listed ones)."""
+    line = F.xxhash64("line_no", "line").cast("decimal(20,0)")
+    found = select_shards(lines, shards).groupBy("shard").agg(
+        F.concat_ws("-", F.count(F.lit(1)), F.sum(line)).alias("digest"))
+    return {r["shard"]: r["digest"] for r in found.collect()}
+
+
 def save_index(lines: DataFrame, index_dir: str, shards: Iterable[int | None] | None = None,
-               block_lines: int = BLOCK_LINES, partitions: int | None = None) -> DataFrame:
+               block_lines: int = BLOCK_LINES, partitions: int | None = None,
+               digests: dict[int, str] | None = None, sources: dict[int, str] | None = None) -> DataFrame:
     """Build and store the index of the listed shards (all when None).
 
     Returns one row per written shard: shard, postings, documents, occurrences.
-    Shards without lines are not written.
+    Shards without lines are not written.  ``digests`` are those of the listed shards
+    where the caller has them already, ``sources`` names the files they came from.
     """
     spark = lines.sparkSession
     p = _paths(index_dir)
-    written = shards_with_lines(lines, shards)
+    if digests is None:
+        digests = shard_digests(lines, shards)
+    sources = sources or {}
+    written = sorted(digests)
     if not written:
         return spark.createDataFrame([], "shard INT, postings BIGINT, documents BIGINT, "
                                          "occurrences BIGINT")
@@ -110,7 +148,7 @@ def save_index(lines: DataFrame, index_dir: str, shards: Iterable[int | None] |
     # replaced; shards without a marker are unfinished anyway.
     marked = sorted(set(written) & partition_shards(spark, p["markers"]))
     if marked:
-        pending = spark.createDataFrame([(s, False, None, None, None) for s in marked],
+        pending = spark.createDataFrame([(s, False, None, None, None, None, None) for s in marked],
                                         schemas.INDEX_MARKERS)
         _overwrite_shards(pending.repartition(1), p["markers"])
 
@@ -128,13 +166,15 @@ def save_index(lines: DataFrame, index_dir: str, shards: Iterable[int | None] |
         per_shard_postings = postings.groupBy("shard").agg(
             F.count(F.lit(1)).alias("postings"), F.sum("tf").alias("occurrences"))
         per_shard_urls = urls.groupBy("shard").agg(F.count(F.lit(1)).alias("documents"))
-        shard_rows = spark.createDataFrame([(s,) for s in written], "shard INT")
+        shard_rows = spark.createDataFrame([(s, digests[s], sources.get(s)) for s in written],
+                                           "shard INT, digest STRING, source STRING")
         counts = (shard_rows.join(per_shard_postings, "shard", "left")
                   .join(per_shard_urls, "shard", "left")
                   .select("shard", F.lit(True).alias("finished"),
                           F.coalesce("postings", F.lit(0)).cast("long").alias("postings"),
                           F.coalesce("documents", F.lit(0)).cast("long").alias("documents"),
-                          F.coalesce("occurrences", F.lit(0)).cast("long").alias("occurrences")))
+                          F.coalesce("occurrences", F.lit(0)).cast("long").alias("occurrences"),
+                          "digest", "source"))
         _overwrite_shards(counts.repartition(1), p["markers"])
     finally:
         attributed.unpersist()
@@ -144,7 +184,7 @@ def save_index(lines: DataFrame, index_dir: str, shards: Iterable[int | None] |
 
 
 def _without_emptied(rows: DataFrame, index_dir: str, count: str) -> DataFrame:
-    """Leave out shards whose latest index has none of these rows.
+    """Leave out removed shards and those whose latest index has none of these rows.
 
     Writing replaces only the folders of shards that have rows, so a shard that lost all of
     them still has its old folder; its marker tells.
@@ -152,7 +192,7 @@ def _without_emptied(rows: DataFrame, index_dir: str, count: str) -> DataFrame:
     markers = _markers(rows.sparkSession, index_dir)
     if markers is None:
         return rows
-    return rows.join(markers.where(F.col("finished") & (F.col(count) == 0)).select("shard"), "shard", "left_anti")
+    return rows.join(markers.where(F.col(count) == 0).select("shard"), "shard", "left_anti")
 
 
 def load_postings(spark: SparkSession, index_dir: str,
