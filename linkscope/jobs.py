@@ -1,6 +1,6 @@
 """Every job by name, each a function of (spark, tables_dir) returning a DataFrame."""
 
-from linkscope.plans import corpus, feed, index, ranking, relevance, requests, search, sketches
+from linkscope.plans import corpus, feed, index, mentions, ranking, relevance, requests, search, sketches
 from linkscope.streaming import corpus as stream_corpus
 from linkscope.streaming import feed as stream_feed
 from linkscope.streaming import requests as stream_requests
@@ -58,6 +58,9 @@ JOBS = {
     "host_link_profile": ranking.host_link_profile,
     "rank_mass_by_round": ranking.rank_mass_by_round,
     "rank_convergence": ranking.rank_convergence,
+    "related_hosts": ranking.related_hosts,
+    "anchor_targets": mentions.anchor_targets,
+    "rank_linked_entries": mentions.rank_linked_entries,
     "write_tsv": ranking.write_tsv_round_trip,
     "read_edges": feed.read_edges,
     "feed_daily_counts": feed.feed_daily_counts,

@@ -154,6 +154,29 @@ def power_iteration(matrix: DataFrame, vector: DataFrame, rounds: int = DEFAULT_
         m.unpersist()
 
 
+def related_hosts(edges: DataFrame, k: int = 10, max_out_degree: int = DEFAULT_MAX_OUT_DEGREE) -> DataFrame:
+    """The ``k`` hosts most similar to every linked host, by the hosts that link to both:
+    id, position, related_id, shared, similarity.
+
+    Similarity is the share of common linkers among all that link to at least one of the two;
+    ties go to the smaller related id.  Sources above the out-degree limit are left out, so one
+    linker adds at most ``max_out_degree`` squared pairs.  Pairs are counted where they arise
+    and the best of each part are kept before a host's pairs meet, so a popular host is never
+    gathered.
+    """
+    links = materialize(prune_hubs(edges, max_out_degree).distinct(), work_dir(edges.sparkSession, "linkers"))
+    linkers = links.groupBy("dst").agg(F.count(F.lit(1)).alias("n"))
+    links = links.join(linkers, "dst")
+    one, other = (links.select("src", F.col("dst").alias(name), F.col("n").alias(f"{name}_n")) for name in "ab")
+    pairs = one.join(other, "src").where("a < b").groupBy("a", "b", "a_n", "b_n").agg(F.count(F.lit(1)).alias("shared"))
+    both = pairs.select("shared", (F.col("shared") / (F.col("a_n") + F.col("b_n") - F.col("shared"))).alias("similarity"),
+                        F.explode(F.array(F.struct(F.col("a").alias("id"), F.col("b").alias("related_id")),
+                                          F.struct(F.col("b").alias("id"), F.col("a").alias("related_id")))).alias("p"))
+    order = Window.partitionBy("id").orderBy(F.desc("similarity"), "related_id")
+    return both.select("p.*", "shared", "similarity").withColumn("position", F.row_number().over(order)) \
+        .where(F.col("position") <= k).select("id", "position", "related_id", "shared", "similarity")
+
+
 def dedupe_labels(hosts: DataFrame) -> DataFrame:
     """One label per host id: the greatest host string in code-point order."""
     return hosts.groupBy("id").agg(F.max("host").alias("host"))

@@ -340,6 +340,15 @@ def rank_convergence(spark: SparkSession, tables_dir: str, rounds: int = ROUNDS,
             .withColumn("total_change", significant("total_change")))
 
 
+def related_hosts(spark: SparkSession, tables_dir: str, k: int = 10, max_out_degree: int = LIMIT) -> DataFrame:
+    """For every linked host the ``k`` hosts that share most of its linkers:
+    id, position, related_id, related_host, shared, similarity."""
+    labels = ops.dedupe_labels(tables.hosts(spark, tables_dir)).select(
+        F.col("id").alias("related_id"), F.col("host").alias("related_host"))
+    return ops.related_hosts(tables.host_links(spark, tables_dir), k, max_out_degree) \
+        .join(labels, "related_id", "left").select("id", "position", "related_id", "related_host", "shared", "similarity")
+
+
 def write_tsv_round_trip(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                          success_marker: bool = True) -> DataFrame:
     """Write the sorted ranks as rank<TAB>url text and read them back with the ranked reader."""
@@ -417,6 +426,17 @@ SELECT CAST(row_number() OVER (ORDER BY rank DESC, url ASC) AS INTEGER) AS posit
 FROM g_labelled WHERE rank IS NOT NULL AND url IS NOT NULL AND url <> ''
 ORDER BY rank DESC, url ASC LIMIT 100"""
 
+RELATED_HOSTS_SQL = f"""{_G},
+kept AS (SELECT DISTINCT l.src, l.dst FROM host_links l JOIN g_deg g ON l.src = g.src WHERE g.d <= {LIMIT}),
+linkers AS (SELECT dst, count(*) AS n FROM kept GROUP BY dst),
+pairs AS (SELECT a.dst AS id, b.dst AS related_id, count(*) AS shared
+          FROM kept a JOIN kept b ON a.src = b.src AND a.dst <> b.dst GROUP BY ALL),
+compared AS (SELECT p.*, p.shared / (x.n + y.n - p.shared) AS similarity
+             FROM pairs p JOIN linkers x ON x.dst = p.id JOIN linkers y ON y.dst = p.related_id),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY similarity DESC, related_id) AS position FROM compared)
+SELECT r.id, CAST(r.position AS INTEGER) AS position, r.related_id, l.host AS related_host, r.shared, r.similarity
+FROM ranked r LEFT JOIN g_labels l ON l.id = r.related_id WHERE r.position <= 10"""
+
 DEDUPE_HOST_LABELS_SQL = "SELECT id, max(host) AS host FROM hosts GROUP BY id"
 
 LABEL_CONFLICTS_SQL = """SELECT id, list(host ORDER BY host) AS labels, max(host) AS chosen
