@@ -1,6 +1,6 @@
 """Every job by name, each a function of (spark, tables_dir) returning a DataFrame."""
 
-from linkscope.plans import corpus, feed, index, mentions, ranking, relevance, requests, search, sketches
+from linkscope.plans import corpus, feed, index, mentions, publish, ranking, relevance, requests, search, sketches
 from linkscope.streaming import corpus as stream_corpus
 from linkscope.streaming import feed as stream_feed
 from linkscope.streaming import requests as stream_requests
@@ -36,6 +36,7 @@ JOBS = {
     "batch_keyword_search": requests.batch_keyword_search,
     "batch_indexed_search": requests.batch_indexed_search,
     "batch_keyword_count": requests.batch_keyword_count,
+    "publish_search_results": publish.publish_search_results,
     "request_hit_counts": requests.request_hit_counts,
     "out_degree": ranking.out_degree,
     "in_degree": ranking.in_degree,

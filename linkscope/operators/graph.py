@@ -22,6 +22,8 @@ Scale notes:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -154,6 +156,46 @@ def power_iteration(matrix: DataFrame, vector: DataFrame, rounds: int = DEFAULT_
         m.unpersist()
 
 
+def changed_ranks(matrix: DataFrame, merged: DataFrame, added: DataFrame, max_out_degree: int,
+                  round_vector: Callable[[int], DataFrame], rounds: int, tolerance: float) -> DataFrame:
+    """How much new links change the vector of a finished power iteration: id, change, linked.
+
+    ``matrix`` and ``round_vector`` (the vector after each round) belong to the finished run,
+    ``merged`` are all links, ``added`` the new ones among them.  ``linked`` says, for ids whose
+    links changed, whether the new matrix still gives them a rank.
+
+    New links change the columns of their sources only.  With these differences D, the change
+    after a round is ``matrix * change + D * (change + vector)``, so a round costs what the
+    changed hosts link to.  Changes of at most ``tolerance`` are dropped.
+    """
+    spark = matrix.sparkSession
+    work = work_dir(spark, "changed-ranks")
+    sources = materialize(added.select("src").distinct(), f"{work}/sources")
+    own = merged.join(sources, "src", "left_semi")
+    kept = out_degree(own).where(F.col("out_degree") <= max_out_degree)
+    new = own.join(kept, "src").select("dst", "src", (1 / F.col("out_degree")).alias("weight"), F.lit(1).alias("links"))
+    old = matrix.join(sources, "src", "left_semi").select("dst", "src", (-F.col("weight")).alias("weight"), F.lit(-1).alias("links"))
+    changed = materialize(new.unionByName(old).groupBy("dst", "src").agg(
+        F.sum("weight").alias("weight"), F.sum("links").alias("links")), f"{work}/columns")
+    # Ids enter or leave the start vector with their first or last link.
+    before = matrix.join(changed.select("dst").distinct(), "dst", "left_semi").groupBy("dst").agg(F.count(F.lit(1)).alias("had"))
+    ids = materialize(changed.groupBy("dst").agg(F.sum("links").alias("more")).join(before, "dst", "left").select(
+        F.col("dst").alias("id"), F.col("had").isNotNull().alias("was"),
+        (F.coalesce("had", F.lit(0)) + F.col("more") > 0).alias("linked")), f"{work}/ids")
+    change = ids.select("id", (F.col("linked").cast("double") - F.col("was").cast("double")).alias("value")).where("value != 0")
+    for k in range(rounds):
+        passed = partial_products_of(matrix, change).unionByName(
+            partial_products_of(changed, sum_vector(change.unionByName(round_vector(k)))))
+        change = materialize(row_sum(passed).where(F.abs("value") > (tolerance if k < rounds - 1 else 0)), f"{work}/round={k + 1}")
+    return change.withColumnRenamed("value", "change").join(ids.select("id", "linked"), "id", "full_outer")
+
+
+def partial_products_of(matrix: DataFrame, vector: DataFrame) -> DataFrame:
+    """Products of the matrix rows whose source is in the vector: id, value."""
+    return matrix.join(vector.withColumnRenamed("id", "src"), "src").select(
+        F.col("dst").alias("id"), (F.col("weight") * F.col("value")).alias("value"))
+
+
 def related_hosts(edges: DataFrame, k: int = 10, max_out_degree: int = DEFAULT_MAX_OUT_DEGREE) -> DataFrame:
     """The ``k`` hosts most similar to every linked host, by the hosts that link to both:
     id, position, related_id, shared, similarity.

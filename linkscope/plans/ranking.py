@@ -4,10 +4,12 @@
 
     <run>/matrix/            transition matrix (Parquet), reused by every round
     <run>/rounds/round=K/    the vector after round K (K = 0 is the start vector)
-    <run>/labelled/          rank<TAB>url text of every id (unknown / empty for gaps)
-    <run>/ranked/            the sorted rank<TAB>url text
+    <run>/result/ranks/      rank and url of every id (Parquet)
+    <run>/result/labelled/   the same as rank<TAB>url text (unknown / empty for gaps)
+    <run>/result/ranked/     the sorted rank<TAB>url text
 
-A stopped run resumes from its last written round (``resume_ranking``).
+A run started again in its folder goes on after its last complete stage or round.  If the
+links or the out-degree limit have changed since, it starts anew in ``<run>/run-2`` and so on.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from linkscope.functions import text
 from linkscope.operators import graph as ops
 from linkscope.session import work_dir
 from linkscope.sources import tables
-from linkscope.sources.stage import completed, materialize, resume
+from linkscope.sources.stage import completed, fitting_folder, resume, write_once
 from linkscope.sources.text import write_ranked_tsv, write_tsv
 
 LIMIT = ops.DEFAULT_MAX_OUT_DEGREE
@@ -49,7 +51,7 @@ def _run_dir(spark: SparkSession, run_dir: str | None, name: str) -> str:
 
 def stored_matrix(edges: DataFrame, run_dir: str, max_out_degree: int = LIMIT) -> DataFrame:
     """Build the transition matrix once and store it; returns it read back."""
-    return resume(ops.transition_matrix(edges, max_out_degree), f"{run_dir}/matrix")
+    return resume(edges.sparkSession, lambda: ops.transition_matrix(edges, max_out_degree), f"{run_dir}/matrix")
 
 
 def last_completed_round(spark: SparkSession, rounds_dir: str) -> int | None:
@@ -97,25 +99,26 @@ def rank_graph(edges: DataFrame, hosts: DataFrame, run_dir: str, rounds: int = R
                max_out_degree: int = LIMIT) -> DataFrame:
     """The whole ranking chain; returns (rank, url) sorted by rank, then url."""
     spark = edges.sparkSession
-    matrix = stored_matrix(edges, run_dir, max_out_degree)
-    vector = rounded(iterate(matrix, run_dir, rounds))
-    labels = ops.dedupe_labels(hosts)
-    labelled = ops.label_ranks(vector, labels)
+    run_dir, vector = ranked_ids(edges, run_dir, rounds, max_out_degree)
+    result_dir = fitting_folder(spark, f"{run_dir}/result", [hosts], rounds=rounds)
+    labelled = resume(spark, lambda: ops.label_ranks(rounded(vector), ops.dedupe_labels(hosts)), f"{result_dir}/ranks")
     result = ops.sort_ranks(ops.drop_unranked(labelled))
-    for rows, name in ((labelled, "labelled"), (result, "ranked")):
-        folder, done = completed(spark, f"{run_dir}/{name}")
-        if not done:
-            write_ranked_tsv(rows, folder)
+    write_once(write_ranked_tsv, labelled, f"{result_dir}/labelled")
+    write_once(write_ranked_tsv, result, f"{result_dir}/ranked")
     return result
 
 
+def ranked_ids(edges: DataFrame, run_dir: str, rounds: int = ROUNDS, max_out_degree: int = LIMIT) -> tuple[str, DataFrame]:
+    """The folder of the run that fits these links, and its vector after ``rounds`` rounds."""
+    run_dir = fitting_folder(edges.sparkSession, run_dir, [edges], max_out_degree=max_out_degree)
+    return run_dir, iterate(stored_matrix(edges, run_dir, max_out_degree), run_dir, rounds)
+
+
 def final_vector(spark: SparkSession, tables_dir: str, rounds: int = ROUNDS,
                  max_out_degree: int = LIMIT, run_dir: str | None = None) -> DataFrame:
     """Reported values after ``rounds`` rounds over ``host_links``: id, value."""
     run_dir = _run_dir(spark, run_dir, "power_iteration")
-    edges = tables.host_links(spark, tables_dir)
-    matrix = stored_matrix(edges, run_dir, max_out_degree)
-    return rounded(iterate(matrix, run_dir, rounds))
+    return rounded(ranked_ids(tables.host_links(spark, tables_dir), run_dir, rounds, max_out_degree)[1])
 
 
 def resume_power_iteration(spark: SparkSession, run_dir: str, rounds: int = ROUNDS) -> DataFrame:
@@ -158,19 +161,20 @@ def prune_hubs(spark: SparkSession, tables_dir: str, max_out_degree: int = LIMIT
 def transition_matrix(spark: SparkSession, tables_dir: str, max_out_degree: int = LIMIT,
                       run_dir: str | None = None) -> DataFrame:
     """Transition matrix (dst, src, weight), also written as tab-separated text."""
-    run_dir = _run_dir(spark, run_dir, "transition_matrix")
-    matrix = stored_matrix(tables.host_links(spark, tables_dir), run_dir, max_out_degree)
-    write_tsv(matrix, f"{run_dir}/matrix_text")
+    edges = tables.host_links(spark, tables_dir)
+    run_dir = fitting_folder(spark, _run_dir(spark, run_dir, "transition_matrix"), [edges], max_out_degree=max_out_degree)
+    matrix = stored_matrix(edges, run_dir, max_out_degree)
+    write_once(write_tsv, matrix, f"{run_dir}/matrix_text")
     return matrix
 
 
 def initial_vector(spark: SparkSession, tables_dir: str, max_out_degree: int = LIMIT,
                    run_dir: str | None = None) -> DataFrame:
     """Start vector (id, 1.0 per matrix destination), also written as text."""
-    run_dir = _run_dir(spark, run_dir, "initial_vector")
-    matrix = ops.transition_matrix(tables.host_links(spark, tables_dir), max_out_degree)
-    vector = materialize(ops.initial_vector(matrix), f"{run_dir}/vector")
-    write_tsv(vector, f"{run_dir}/vector_text")
+    edges = tables.host_links(spark, tables_dir)
+    run_dir = fitting_folder(spark, _run_dir(spark, run_dir, "initial_vector"), [edges], max_out_degree=max_out_degree)
+    vector = resume(spark, lambda: ops.initial_vector(ops.transition_matrix(edges, max_out_degree)), f"{run_dir}/vector")
+    write_once(write_tsv, vector, f"{run_dir}/vector_text")
     return vector
 
 
@@ -190,8 +194,9 @@ def power_iteration(spark: SparkSession, tables_dir: str, rounds: int = ROUNDS,
                     max_out_degree: int = LIMIT, run_dir: str | None = None) -> DataFrame:
     """Values after ``rounds`` undamped rounds (id, value); the final one also as text."""
     run_dir = _run_dir(spark, run_dir, "power_iteration")
-    vector = final_vector(spark, tables_dir, rounds, max_out_degree, run_dir)
-    write_tsv(vector, f"{run_dir}/final_text")
+    run_dir, vector = ranked_ids(tables.host_links(spark, tables_dir), run_dir, rounds, max_out_degree)
+    vector = rounded(vector)
+    write_once(write_tsv, vector, f"{run_dir}/text-{rounds}")
     return vector
 
 
@@ -201,10 +206,10 @@ def label_ranks(spark: SparkSession, tables_dir: str, rounds: int = ROUNDS,
 
     Also written as ``rank<TAB>url`` text with ``unknown`` for a missing rank.
     """
-    run_dir = _run_dir(spark, run_dir, "label_ranks")
-    vector = final_vector(spark, tables_dir, rounds, max_out_degree, run_dir)
-    labelled = ops.label_ranks(vector, ops.dedupe_labels(tables.hosts(spark, tables_dir)))
-    write_ranked_tsv(labelled, f"{run_dir}/labelled")
+    run_dir, hosts = _run_dir(spark, run_dir, "label_ranks"), tables.hosts(spark, tables_dir)
+    run_dir, vector = ranked_ids(tables.host_links(spark, tables_dir), run_dir, rounds, max_out_degree)
+    labelled = ops.label_ranks(rounded(vector), ops.dedupe_labels(hosts))
+    write_once(write_ranked_tsv, labelled, f"{fitting_folder(spark, f'{run_dir}/result', [hosts], rounds=rounds)}/labelled")
     return labelled
 
 

@@ -2,8 +2,11 @@
 
 import os
 
-from linkscope.plans import ranking, sketches
-from linkscope.sources import index_store
+import pytest
+
+from linkscope.operators import graph
+from linkscope.plans import feed, ranking, sketches
+from linkscope.sources import index_store, tables
 from linkscope.streaming import requests
 from support import data_dir, lines_df
 
@@ -38,3 +41,32 @@ def test_small_shares_are_answered(spark):
 def test_close_ranks_stay_apart(spark):
     rows = ranking.rounded(spark.createDataFrame([(1.0000000001,), (1.0000000002,)], "value double")).collect()
     assert rows[0].value < rows[1].value
+
+
+def test_a_stage_is_used_again_only_if_it_fits(spark, scratch):
+    folder, run = data_dir("sf0.001"), f"{scratch}/run"
+    every = ranking.rank_hosts(spark, folder, run_dir=run).collect()
+    few = ranking.rank_hosts(spark, folder, max_out_degree=3, run_dir=run).collect()
+    assert few == ranking.rank_hosts(spark, folder, max_out_degree=3, run_dir=f"{scratch}/new").collect() != every
+    assert ranking.rank_hosts(spark, folder, run_dir=run).collect() == every
+    assert ranking.rank_hosts(spark, folder, rounds=2, run_dir=run).collect() != every
+
+
+def test_jobs_run_twice_in_one_folder(spark, scratch):
+    folder = data_dir("sf0.001")
+    for job in (ranking.transition_matrix, ranking.initial_vector, ranking.power_iteration, ranking.label_ranks,
+                feed.rank_link_feed, feed.rank_merged_graph):
+        first = job(spark, folder, run_dir=f"{scratch}/{job.__name__}").collect()
+        assert sorted(job(spark, folder, run_dir=f"{scratch}/{job.__name__}").collect(), key=str) == sorted(first, key=str)
+
+
+def test_refreshed_ranks_are_those_of_a_full_run(spark, scratch, monkeypatch):
+    folder, stored = data_dir("sf0.001"), f"{scratch}/ranking"
+    links = feed.merge_link_feed(spark, folder, f"{scratch}/links")
+    full = {r.id: r.value for r in ranking.ranked_ids(links, f"{scratch}/full")[1].collect()}
+    ranking.ranked_ids(tables.host_links(spark, folder), stored)
+    monkeypatch.setattr(graph, "power_iteration", lambda *_: pytest.fail("a full run"))
+    for tolerance in (0.0, 1e-4):
+        rows = feed.incremental_rank_refresh(spark, folder, tolerance, ranking_dir=stored).collect()
+        assert {r.id for r in rows} == full.keys() and any(r.url for r in rows)
+        assert sum(abs(r.rank - full[r.id]) for r in rows) <= 1e-8 + 10 * len(full) * tolerance
