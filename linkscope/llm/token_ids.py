@@ -24,6 +24,7 @@ from tokenizers import Tokenizer
 
 LEAF = 8192
 REMEMBERED = 150_000
+REMEMBERED_WORDS = 600_000
 INNER_SPACE = re.compile(r"\s (?!\S)")
 PLAIN_WORD = re.compile("( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
 
@@ -58,6 +59,7 @@ class TextEncoder:
         self.tokenizer = load_tokenizer(definition)
         self.model = self.tokenizer.model
         self.drops_space = drops_space
+        self.remembered = REMEMBERED_WORDS if drops_space else REMEMBERED
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -72,7 +74,7 @@ class TextEncoder:
 
     def _joined(self, parts: list[list[str]], before: str) -> list[bytes]:
         """Ids of each list of stretches, every stretch preceded by ``before``."""
-        if len(self.known) > REMEMBERED:
+        if len(self.known) > self.remembered:
             self.known, self.older = {}, self.known
         new = set().union(*parts).difference(self.known)
         again = new & self.older.keys()
@@ -87,13 +89,17 @@ class TextEncoder:
 
     def _encode_new(self, texts: list[str]) -> list[bytes]:
         """Ids of texts that are not remembered; plain words skip the splitter."""
-        found = [self._word_ids(m) if (m := PLAIN_WORD.fullmatch(t)) else None for t in texts]
+        found = [self._letter_ids(t) if self.drops_space and t.isascii() and t.isalpha()
+                 else self._word_ids(m) if (m := PLAIN_WORD.fullmatch(t)) else None for t in texts]
         others = [t for t, ids in zip(texts, found) if ids is None and len(t) <= LEAF]
         done = iter(self.tokenizer.encode_batch_fast(others, add_special_tokens=False))
         return [ids if ids is not None
                 else array("I", next(done).ids if len(t) <= LEAF else encode_long(self.tokenizer, t)).tobytes()
                 for t, ids in zip(texts, found)]
 
+    def _letter_ids(self, word: str) -> bytes:
+        return array("I", [t.id for t in self.model.tokenize(word.lower())]).tobytes()
+
     def _word_ids(self, match: re.Match) -> bytes:
         word, end = match.groups()
         if self.drops_space:
