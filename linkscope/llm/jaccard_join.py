@@ -28,15 +28,16 @@ from pyspark.sql import functions as F
 
 from linkscope.llm.components import components
 from linkscope.llm.inputs import documents, id_and_text, slices, stored
-from linkscope.llm.repeated_keys import repeated_keys
+from linkscope.llm.repeated_keys import repeated_members
 from linkscope.llm.words import LOWER, Words, mix
+from linkscope.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small
 
 SHINGLE = 3
 PERCENT = 90
 SLICE = 2 << 20
 MOST_DEALS = 64
 LARGE_FAMILY = 64
-FAMILY_SAMPLE = 32
+FAMILY_SAMPLE = 16
 
 
 def shingle_sets(column: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -262,17 +263,20 @@ def similar_documents(docs: DataFrame, words: int = SHINGLE, percent: int = PERC
 
 def _links(docs: DataFrame, copies: DataFrame, words: int, percent: int) -> DataFrame:
     """Links that connect all similar documents but the ``copies``, whose sets others have."""
-    tokens = docs.mapInArrow(_tokens(words, percent), "token long, doc_id long")
-    shared = stored(repeated_keys(docs, _tokens(words, percent), "token"), "shared")
-    members = stored(tokens.join(shared.select("token"), "token").join(copies, "doc_id", "left_anti"), "holders")
+    members = stored(repeated_members(docs, _tokens(words, percent), "token")
+                     .join(broadcast_if_small(copies), "doc_id", "left_anti"), "holders")
     shared = stored(members.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1"), "shared")
     members = stored(members.join(shared.select("token"), "token"), "members")
-    sets = stored(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+    alike = stored(members.select("doc_id").distinct(), "alike")
+    sets = stored(docs.join(broadcast_if_small(alike), "doc_id", "left_semi")
                   .mapInArrow(_sets(words), "doc_id long, shingles binary"), "shingles")
 
     def with_sets(pairs: DataFrame) -> DataFrame:
-        other = sets.select(F.col("doc_id").alias("other_id"), F.col("shingles").alias("other_shingles"))
-        return pairs.join(sets, "doc_id").join(other, "other_id")
+        """Stored pairs with the sets of both; only the sets of pairs move, if the pairs are few."""
+        few = F.broadcast if pairs.count() <= MAX_BROADCAST_ROWS else lambda df: df
+        other = sets.select(F.col("doc_id").alias("other_id"), F.col("shingles").alias("other_shingles")) \
+            .join(few(pairs.select("other_id").distinct()), "other_id", "left_semi")
+        return sets.join(few(pairs), "doc_id").join(other, "other_id")
 
     central = members.join(shared, "token").groupBy("doc_id").agg(F.sum("holders").alias("weight"))
     leaders = members.join(central, "doc_id").groupBy("token").agg(
@@ -284,7 +288,7 @@ def _links(docs: DataFrame, copies: DataFrame, words: int, percent: int) -> Data
     # A few members of each large family show which shingles are common in it.
     sample = followers.where(F.col("partners") >= LARGE_FAMILY) \
         .where(F.pmod(F.xxhash64("doc_id", "other_id"), "partners") < FAMILY_SAMPLE)
-    common = sample.join(sets, "doc_id").select("other_id", "shingles") \
+    common = sets.join(broadcast_if_small(sample), "doc_id").select("other_id", "shingles") \
         .mapInArrow(_each_shingle, "other_id long, shingle long") \
         .groupBy("other_id", "shingle").agg(F.count("*").alias("n")).where("n > 1") \
         .groupBy("other_id").agg(F.sort_array(F.collect_list(F.struct("n", "shingle")))["shingle"].alias("common"))
@@ -312,7 +316,7 @@ def _links(docs: DataFrame, copies: DataFrame, words: int, percent: int) -> Data
         .where("group != other_group and (other_linked or other_distance <= distance)").where(enough) \
         .select(F.least("doc_id", "other_id").alias("doc_id"), F.greatest("doc_id", "other_id").alias("other_id")) \
         .distinct()
-    found = with_sets(pairs).select("doc_id", "other_id", "shingles", "other_shingles") \
+    found = with_sets(stored(pairs, "pairs")).select("doc_id", "other_id", "shingles", "other_shingles") \
         .mapInArrow(_similar(percent), "doc_id long, other_id long")
     return links.unionByName(stored(found, "links"))
 

@@ -46,3 +46,49 @@ def repeated_keys(docs: DataFrame, keys_of: Callable[[Iterator[pa.RecordBatch]],
 
     return docs.mapInArrow(dealt, "shard int, keys binary, counts binary").repartition("shard") \
         .mapInArrow(summed, f"{name} long, holders long")
+
+
+def _narrow(values: np.ndarray) -> tuple[int, bytes]:
+    """Whole numbers as offsets from the smallest, in as few bytes each as hold them all."""
+    low = int(values.min())
+    offsets = (values - low).view("u8")
+    size = next(size for size in (1, 2, 4, 8) if size == 8 or int(offsets.max()) < 1 << 8 * size)
+    return low, offsets.astype(f"<u{size}").tobytes()
+
+
+def repeated_members(docs: DataFrame, keys_of: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+                     name: str) -> DataFrame:
+    """``name`` and ``doc_id`` of every document that shares a key with another one.
+
+    The batches of ``keys_of`` hold keys and document ids, each pair once.  Both travel
+    together as packed arrays, so finding who shares a key takes one shuffle.
+    """
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in keys_of(batches):
+            keys, ids = batch.column(0).to_numpy().view("u8"), batch.column(1).to_numpy()
+            order = np.argsort(keys)
+            keys, ids = keys[order], ids[order]
+            bounds = np.searchsorted(keys, np.arange(SHARDS, dtype="u8") << np.uint64(54)).tolist() + [len(keys)]
+            rows = [(n, keys[a:b].tobytes(), *_narrow(ids[a:b])) for n, (a, b) in enumerate(zip(bounds, bounds[1:])) if a < b]
+            if rows:
+                types = (pa.int32(), pa.binary(), pa.int64(), pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)],
+                                                 names=["shard", "keys", "low", "ids"])
+
+    def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, ids = [np.empty(0, "u8")], [np.empty(0, "i8")]
+        for batch in batches:
+            for own, low, offsets in zip(*(batch.column(c).to_pylist() for c in ("keys", "low", "ids"))):
+                keys.append(np.frombuffer(own, "u8"))
+                ids.append(np.frombuffer(offsets, f"<u{8 * len(offsets) // len(own)}").astype("i8") + low)
+        keys, ids = np.concatenate(keys), np.concatenate(ids)
+        order = np.argsort(keys)
+        keys, ids = keys[order], ids[order]
+        same = keys[1:] == keys[:-1]
+        found = np.zeros(len(keys), bool)
+        found[1:] |= same
+        found[:-1] |= same
+        yield pa.RecordBatch.from_arrays([pa.array(keys[found].view("i8")), pa.array(ids[found])], names=[name, "doc_id"])
+
+    return docs.mapInArrow(dealt, "shard int, keys binary, low long, ids binary").repartition("shard") \
+        .mapInArrow(shared, f"{name} long, doc_id long")
