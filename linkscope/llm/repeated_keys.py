@@ -75,12 +75,7 @@ def repeated_members(docs: DataFrame, keys_of: Callable[[Iterator[pa.RecordBatch
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)],
                                                  names=["shard", "keys", "low", "ids"])
 
-    def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, ids = [np.empty(0, "u8")], [np.empty(0, "i8")]
-        for batch in batches:
-            for own, low, offsets in zip(*(batch.column(c).to_pylist() for c in ("keys", "low", "ids"))):
-                keys.append(np.frombuffer(own, "u8"))
-                ids.append(np.frombuffer(offsets, f"<u{8 * len(offsets) // len(own)}").astype("i8") + low)
+    def members(keys: list[np.ndarray], ids: list[np.ndarray]) -> pa.RecordBatch:
         keys, ids = np.concatenate(keys), np.concatenate(ids)
         order = np.argsort(keys)
         keys, ids = keys[order], ids[order]
@@ -88,7 +83,21 @@ def repeated_members(docs: DataFrame, keys_of: Callable[[Iterator[pa.RecordBatch
         found = np.zeros(len(keys), bool)
         found[1:] |= same
         found[:-1] |= same
-        yield pa.RecordBatch.from_arrays([pa.array(keys[found].view("i8")), pa.array(ids[found])], names=[name, "doc_id"])
+        return pa.RecordBatch.from_arrays([pa.array(keys[found].view("i8")), pa.array(ids[found])], names=[name, "doc_id"])
+
+    def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One shard after the other, so that a task holds no more than one."""
+        shard, keys, ids = None, [], []
+        for batch in batches:
+            for n, own, low, offsets in zip(*(batch.column(c).to_pylist() for c in ("shard", "keys", "low", "ids"))):
+                if n != shard and keys:
+                    yield members(keys, ids)
+                    keys, ids = [], []
+                shard = n
+                keys.append(np.frombuffer(own, "u8"))
+                ids.append(np.frombuffer(offsets, f"<u{8 * len(offsets) // len(own)}").astype("i8") + low)
+        if keys:
+            yield members(keys, ids)
 
-    return docs.mapInArrow(dealt, "shard int, keys binary, low long, ids binary").repartition("shard") \
-        .mapInArrow(shared, f"{name} long, doc_id long")
+    return docs.mapInArrow(dealt, "shard int, keys binary, low long, ids binary") \
+        .repartition("shard").sortWithinPartitions("shard").mapInArrow(shared, f"{name} long, doc_id long")
