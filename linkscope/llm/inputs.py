@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
@@ -40,6 +41,22 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_rows(docs: DataFrame, name: str) -> DataFrame:
+    """Store ``docs`` with a number for each row, ``row``, in buckets of that number.
+
+    Joins on ``row`` then leave the texts where they are, so they are shuffled only once
+    however many joins follow.  The catalog entry that Spark needs to write buckets is
+    dropped at once; the files stay below the checkpoint folder.
+    """
+    spark = docs.sparkSession
+    table, buckets = f"rows_{uuid.uuid4().hex}", int(spark.conf.get("spark.sql.shuffle.partitions"))
+    docs.withColumn("row", F.monotonically_increasing_id()).repartition(buckets, "row") \
+        .write.bucketBy(buckets, "row").option("path", work_dir(spark, name)).saveAsTable(table)
+    rows = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")
+    return rows
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file in ``folder``, by default the one TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

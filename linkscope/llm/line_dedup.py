@@ -10,6 +10,9 @@ The words of both lines are then compared before a line is removed.
 
 One edit leaves a half of a line as it was.  Only lines that share a half with another one
 are written out, which loses no pair and spares most lines of running text.
+
+The texts are stored in buckets by row, so that picking lines from them and removing lines
+at the end moves only line numbers.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkscope.llm.inputs import documents, id_and_text, slices, stored
+from linkscope.llm.inputs import documents, id_and_text, slices, stored, stored_rows
 from linkscope.llm.words import Words, mix
 
 LEAST_WORDS = 10
@@ -80,10 +83,10 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lines = _Lines(batch.column("text"))
         halves = np.stack(lines.halves(), 1).view("i8").ravel() if len(lines.first) else np.empty(0, "i8")
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id").take(pa.array(lines.text)), pa.array(lines.number.astype("i4")),
+            [*(batch.column(c).take(pa.array(lines.text)) for c in ("doc_id", "row")), pa.array(lines.number.astype("i4")),
              pa.array(lines.count.astype("i4")), pa.array(lines.key().view("i8")),
              pa.ListArray.from_arrays(pa.array(np.arange(len(lines.first) + 1, dtype="i4") * 4), pa.array(halves))],
-            names=["doc_id", "line", "words", "key", "halves"])
+            names=["doc_id", "row", "line", "words", "key", "halves"])
 
 
 def _neighbourhood(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,12 +103,13 @@ def _neighbourhood(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             less = mix(left + right * lines.up[at - first] + np.uint64(count - 1))
             placed = mix(less + mix((at - first + 1).astype("u8")))
             whole = mix(lines.run(at[:1], at[-1:] + 1) + np.uint64(count))
-            rows.append((batch.column("doc_id")[int(lines.text[i])].as_py(), int(lines.number[i]), int(whole.view("i8")[0]),
+            doc_id, row = (batch.column(c)[int(lines.text[i])].as_py() for c in ("doc_id", "row"))
+            rows.append((doc_id, row, int(lines.number[i]), int(whole.view("i8")[0]),
                          np.unique(less).view("i8"), placed.view("i8"), lines.hashes[first:first + count].tobytes()))
         if rows:
-            types = (pa.int64(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary())
+            types = (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(zip(*rows), types)],
-                                             names=["doc_id", "line", "key", "less", "placed", "hashes"])
+                                             names=["doc_id", "row", "line", "key", "less", "placed", "hashes"])
 
 
 def one_edit_apart(a: np.ndarray, b: np.ndarray) -> bool:
@@ -141,25 +145,26 @@ def _without_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """``doc_id`` and ``line`` of every line with an earlier line like it.
+    """``row`` and ``line`` of every line with an earlier line like it.
 
-    Earlier means a smaller document id, then a smaller line number.  Lines of fewer than
+    ``docs`` has ``doc_id``, ``row`` and ``text``.  Earlier means a smaller document id, then a
+    smaller row, then a smaller line number.  Lines of fewer than
     ``least_words`` words must be equal.  Lines without words are never returned.
     """
     lines = stored(docs.mapInArrow(
-        _lines, "doc_id long, line int, words int, key long, halves array<long>"), "lines")
-    at = F.struct("doc_id", "line")
+        _lines, "doc_id long, row long, line int, words int, key long, halves array<long>"), "lines")
+    at = F.struct("doc_id", "row", "line")
     firsts = stored(lines.groupBy("key").agg(F.min(at).alias("at"), F.max("words").alias("words")), "first-lines")
     long = lines.where(F.col("words") >= least_words - 1)
     shared = long.select("key", F.explode("halves").alias("half")).groupBy("half") \
         .agg(F.min("key").alias("a"), F.max("key").alias("b")).where("a != b").select("half")
     partners = long.select("key", F.explode("halves").alias("half")).join(stored(shared, "halves"), "half") \
         .select("key").distinct()
-    chosen = firsts.join(partners, "key").groupBy("at.doc_id").agg(F.collect_list("at.line").alias("lines"))
-    variants = stored(docs.join(chosen, "doc_id").mapInArrow(
-        _neighbourhood, "doc_id long, line int, key long, less array<long>, placed array<long>, hashes binary"),
+    chosen = firsts.join(partners, "key").groupBy("at.row").agg(F.collect_list("at.line").alias("lines"))
+    variants = stored(docs.join(chosen, "row").mapInArrow(
+        _neighbourhood, "doc_id long, row long, line int, key long, less array<long>, placed array<long>, hashes binary"),
         "variants")
-    own = F.struct("doc_id", "line", "key")
+    own = F.struct("doc_id", "row", "line", "key")
     long_enough = F.octet_length("hashes") >= 8 * least_words
     placed = variants.where(long_enough).select(own.alias("own"), F.explode("placed").alias("variant"))
     less = variants.where(long_enough).select(own.alias("own"), F.explode("less").alias("variant"))
@@ -176,24 +181,25 @@ def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
     near = pairs.select("key", F.col("other.key").alias("other_key")).join(words, "key") \
         .join(words.select(F.col("key").alias("other_key"), F.col("hashes").alias("other_hashes")), "other_key") \
         .mapInArrow(_verified, "key long").withColumn("near", F.lit(True))
-    return lines.select("doc_id", "line", "key").join(firsts.select("key", "at"), "key") \
+    return lines.select(at.alias("own"), "key").join(firsts.select("key", "at"), "key") \
         .join(stored(near, "near-lines"), "key", "left") \
-        .where(F.coalesce("near", F.lit(False)) | (F.struct("doc_id", "line") != F.col("at"))) \
-        .select("doc_id", "line")
+        .where(F.coalesce("near", F.lit(False)) | (F.col("own") != F.col("at"))) \
+        .select("own.row", "own.line")
 
 
 def remove_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS, id_col: str = "doc_id",
                           text_col: str = "text") -> DataFrame:
     """One row per document: the ``text`` less its repeated lines, ``n_lines`` and ``n_removed``.
 
-    Blank lines stay.  A null text counts as empty.  Rows that repeat a document id count as
-    one document; each row is returned.
+    Blank lines stay.  A null text counts as empty.  Every row is a document of its own: of
+    rows with one id the first keeps its lines, and rows without an id come last.
     """
-    docs = id_and_text(docs, id_col, text_col)
-    gone = stored(repeated_lines(docs, least_words).groupBy("doc_id")
+    docs = stored_rows(id_and_text(docs, id_col, text_col), "texts")
+    last = F.lit(2**63 - 1)
+    gone = stored(repeated_lines(docs.withColumn("doc_id", F.coalesce("doc_id", last)), least_words).groupBy("row")
                   .agg(F.collect_set("line").alias("gone")), "gone-lines")
     n_lines = F.length("text") - F.length(F.translate("text", "\n", "")) + 1
-    return docs.join(gone, "doc_id", "left").select(
+    return docs.join(gone, "row", "left").select(
         "doc_id", "text", n_lines.cast("long").alias("n_lines"),
         F.coalesce("gone", F.array().cast("array<int>")).alias("gone")) \
         .mapInArrow(_without_lines, "doc_id long, text string, n_lines long, n_removed long")

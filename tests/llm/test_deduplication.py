@@ -130,3 +130,14 @@ def test_repeated_lines_equal_brute_force(spark):
         expected[i] = "\n".join(kept)
     found = line_dedup.remove_repeated_lines(odd_documents(spark, texts), least).collect()
     assert {r.doc_id: r.text for r in found} == expected
+
+
+def test_lines_of_rows_with_null_and_repeated_ids(spark):
+    line = "one line of quite a few words that stands in several texts"
+    rows = [(None, line), (4, line), (4, "a line\nof its own"), (4, None), (2, "b\n" + line.replace("quite", "only")), (None, "b")]
+    found = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(((r.doc_id, r.text, r.n_lines, r.n_removed) for r in found), key=str) == sorted([
+        (None, "", 1, 1), (4, "", 1, 1), (4, "a line\nof its own", 2, 0), (4, "", 1, 0), (2, rows[4][1], 2, 0),
+        (None, "", 1, 1)], key=str)
+    empty = spark.createDataFrame([], "doc_id long, text string, row int")
+    assert line_dedup.remove_repeated_lines(empty).count() == 0
