@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 from linkscope.session import table_path, work_dir
 
 SLICE_BYTES = 4 << 20
+_written: ContextVar[list[str] | None] = ContextVar("written", default=None)
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -30,13 +33,43 @@ def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        F.coalesce(docs[text_col], F.lit("")).alias("text"), *(docs[c] for c in keep))
 
 
+def _new_table(spark: SparkSession, name: str) -> str:
+    path = work_dir(spark, name)
+    if _written.get() is not None:
+        _written.get().append(path)
+    return path
+
+
+@contextmanager
+def tables_written() -> Iterator[list[str]]:
+    """Paths of the tables that ``stored`` and ``stored_rows`` write within the block."""
+    paths: list[str] = []
+    before = _written.set(paths)
+    try:
+        yield paths
+    finally:
+        _written.reset(before)
+
+
+def delete_tables(spark: SparkSession, tables: list[str]) -> None:
+    """Delete tables that ``tables_written`` listed, and let Spark drop shuffles no longer used.
+
+    Spark deletes shuffle files once the driver has collected the data frames behind them.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    for table in tables:
+        path = jvm.org.apache.hadoop.fs.Path(table)
+        path.getFileSystem(conf).delete(path, True)
+    jvm.System.gc()
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` below the shared checkpoint folder and read it back.
 
     This computes it once for several uses, cuts its lineage, and keeps it when an
     executor is lost.
     """
-    path = work_dir(df.sparkSession, name)
+    path = _new_table(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
@@ -51,7 +84,7 @@ def stored_rows(docs: DataFrame, name: str) -> DataFrame:
     spark = docs.sparkSession
     table, buckets = f"rows_{uuid.uuid4().hex}", int(spark.conf.get("spark.sql.shuffle.partitions"))
     docs.withColumn("row", F.monotonically_increasing_id()).repartition(buckets, "row") \
-        .write.bucketBy(buckets, "row").option("path", work_dir(spark, name)).saveAsTable(table)
+        .write.bucketBy(buckets, "row").option("path", _new_table(spark, name)).saveAsTable(table)
     rows = spark.table(table)
     spark.sql(f"DROP TABLE {table}")
     return rows
