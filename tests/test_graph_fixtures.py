@@ -84,3 +84,13 @@ def test_columns_sum_to_one_and_rank_never_grows(spark):
         new_total = x.agg(F.sum("value")).first()[0]
         assert new_total <= total + 1e-9
         total = new_total
+
+
+def test_more_links_make_more_tasks_not_larger_ones(spark, monkeypatch):
+    links = edges(spark, [(n, n * 7 % 100) for n in range(300)])
+    few = graph.transition_matrix(links)
+    monkeypatch.setattr(graph, "LINKS_PER_TASK", 25)
+    many = graph.transition_matrix(links)
+    assert many.rdd.getNumPartitions() == 12
+    assert graph._by_source(few).rdd.getNumPartitions() == 12
+    assert sorted(many.collect()) == sorted(few.collect())
