@@ -34,7 +34,7 @@ from linkscope.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small
 
 SHINGLE = 3
 PERCENT = 90
-SLICE = 2 << 20
+SLICE = 1 << 19
 MOST_DEALS = 64
 LARGE_FAMILY = 64
 FAMILY_SAMPLE = 16

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 SHARDS = 1024
+DEALT_KEYS = 1 << 18
 
 
 def repeated_keys(docs: DataFrame, keys_of: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
@@ -48,12 +49,37 @@ def repeated_keys(docs: DataFrame, keys_of: Callable[[Iterator[pa.RecordBatch]],
         .mapInArrow(summed, f"{name} long, holders long")
 
 
-def _narrow(values: np.ndarray) -> tuple[int, bytes]:
-    """Whole numbers as offsets from the smallest, in as few bytes each as hold them all."""
-    low = int(values.min())
-    offsets = (values - low).view("u8")
+def _narrow(values: np.ndarray) -> tuple[int, int, bytes]:
+    """Whole numbers as offsets from the smallest, in as few bytes each as hold them all.
+
+    Numbers that Spark gives to rows leave a gap of up to 2^33 after each partition.  An offset
+    counts ``span`` numbers for a partition instead.
+    """
+    high, rest = values >> 33, values & ((1 << 33) - 1)
+    first, low = int(high.min()), int(rest.min())
+    span = int(rest.max()) - low + 1
+    offsets = (high - first).astype("u8") * np.uint64(span) + (rest - low).astype("u8")
     size = next(size for size in (1, 2, 4, 8) if size == 8 or int(offsets.max()) < 1 << 8 * size)
-    return low, offsets.astype(f"<u{size}").tobytes()
+    return (first << 33) + low, span, offsets.astype(f"<u{size}").tobytes()
+
+
+def _widened(low: int, span: int, offsets: bytes, count: int) -> np.ndarray:
+    """The ``count`` numbers that ``_narrow`` packed."""
+    high, rest = np.divmod(np.frombuffer(offsets, f"<u{len(offsets) // count}").astype("u8"), np.uint64(span))
+    return (high.astype("i8") << 33) + rest.astype("i8") + low
+
+
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Keys and ids of several batches at a time, so that each shard gets few long rows."""
+    keys, ids = [], []
+    for batch in batches:
+        keys.append(batch.column(0).to_numpy().view("u8"))
+        ids.append(batch.column(1).to_numpy())
+        if sum(map(len, keys)) >= DEALT_KEYS:
+            yield np.concatenate(keys), np.concatenate(ids)
+            keys, ids = [], []
+    if keys:
+        yield np.concatenate(keys), np.concatenate(ids)
 
 
 def repeated_members(docs: DataFrame, keys_of: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
@@ -64,16 +90,15 @@ def repeated_members(docs: DataFrame, keys_of: Callable[[Iterator[pa.RecordBatch
     together as packed arrays, so finding who shares a key takes one shuffle.
     """
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in keys_of(batches):
-            keys, ids = batch.column(0).to_numpy().view("u8"), batch.column(1).to_numpy()
+        for keys, ids in _gathered(keys_of(batches)):
             order = np.argsort(keys)
             keys, ids = keys[order], ids[order]
             bounds = np.searchsorted(keys, np.arange(SHARDS, dtype="u8") << np.uint64(54)).tolist() + [len(keys)]
             rows = [(n, keys[a:b].tobytes(), *_narrow(ids[a:b])) for n, (a, b) in enumerate(zip(bounds, bounds[1:])) if a < b]
             if rows:
-                types = (pa.int32(), pa.binary(), pa.int64(), pa.binary())
+                types = (pa.int32(), pa.binary(), pa.int64(), pa.int64(), pa.binary())
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)],
-                                                 names=["shard", "keys", "low", "ids"])
+                                                 names=["shard", "keys", "low", "span", "ids"])
 
     def members(keys: list[np.ndarray], ids: list[np.ndarray]) -> pa.RecordBatch:
         keys, ids = np.concatenate(keys), np.concatenate(ids)
@@ -89,15 +114,15 @@ def repeated_members(docs: DataFrame, keys_of: Callable[[Iterator[pa.RecordBatch
         """One shard after the other, so that a task holds no more than one."""
         shard, keys, ids = None, [], []
         for batch in batches:
-            for n, own, low, offsets in zip(*(batch.column(c).to_pylist() for c in ("shard", "keys", "low", "ids"))):
+            for n, own, *packed in zip(*(batch.column(c).to_pylist() for c in ("shard", "keys", "low", "span", "ids"))):
                 if n != shard and keys:
                     yield members(keys, ids)
                     keys, ids = [], []
                 shard = n
                 keys.append(np.frombuffer(own, "u8"))
-                ids.append(np.frombuffer(offsets, f"<u{8 * len(offsets) // len(own)}").astype("i8") + low)
+                ids.append(_widened(*packed, len(own) // 8))
         if keys:
             yield members(keys, ids)
 
-    return docs.mapInArrow(dealt, "shard int, keys binary, low long, ids binary") \
+    return docs.mapInArrow(dealt, "shard int, keys binary, low long, span long, ids binary") \
         .repartition("shard").sortWithinPartitions("shard").mapInArrow(shared, f"{name} long, doc_id long")

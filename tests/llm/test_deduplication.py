@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from linkscope.llm import exact_dedup, jaccard_join, line_dedup, substring_dedup
+from linkscope.llm.repeated_keys import _narrow, _widened
 from llm_rows import edited_texts, odd_documents, split_words
 
 
@@ -141,3 +142,12 @@ def test_lines_of_rows_with_null_and_repeated_ids(spark):
         (None, "", 1, 1)], key=str)
     empty = spark.createDataFrame([], "doc_id long, text string, row int")
     assert line_dedup.remove_repeated_lines(empty).count() == 0
+
+
+def test_row_numbers_travel_in_few_bytes():
+    numbers = np.array([(part << 33) + row for part in range(50) for row in range(900)])
+    low, span, packed = _narrow(numbers)
+    assert len(packed) == 2 * len(numbers)
+    assert _widened(low, span, packed, len(numbers)).tolist() == numbers.tolist()
+    for odd in ([-2**63, 2**63 - 1, 0, -1], [7], [-5, -3], [(1 << 33) - 1, 1 << 33]):
+        assert _widened(*_narrow(np.array(odd)), len(odd)).tolist() == odd
