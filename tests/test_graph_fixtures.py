@@ -94,3 +94,18 @@ def test_more_links_make_more_tasks_not_larger_ones(spark, monkeypatch):
     assert many.rdd.getNumPartitions() == 12
     assert graph._by_source(few).rdd.getNumPartitions() == 12
     assert sorted(many.collect()) == sorted(few.collect())
+
+
+def test_related_hosts_in_turns_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(graph, "PAIRS_AT_ONCE", 40)
+    rows = [(src, (src * 7 + n * n) % 13) for src in range(20) for n in range(5)]
+    linkers = {dst: {s for s, d in rows if d == dst} for _, dst in rows}
+    expected = set()
+    for one, own in linkers.items():
+        best = sorted((-len(own & other) / len(own | other), related, len(own & other))
+                      for related, other in linkers.items() if related != one and own & other)[:3]
+        expected |= {(one, n + 1, related, shared, -minus) for n, (minus, related, shared) in enumerate(best)}
+    found = graph.related_hosts(edges(spark, rows), k=3)
+    assert {tuple(r) for r in found.collect()} == expected and found.count() == len(expected)
+    turns = {path.rsplit("/", 2)[1] for path in found.inputFiles()}
+    assert len(turns) > 3
