@@ -4,11 +4,14 @@ exactly the batch answer: nothing lost, nothing written twice."""
 import glob
 import os
 import shutil
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
 from support import data_dir
+from linkscope import schemas
 from linkscope.operators.index import build_postings
+from linkscope.plans import requests as requests_plan
 from linkscope.sources import index_store, tables
 from linkscope.sources.text import parse_edges
 from linkscope.streaming import corpus as stream_corpus
@@ -82,3 +85,19 @@ def test_merge_feed_is_idempotent(spark, scratch):
     again = sorted(merge_feed(spark, links, parsed_feed(spark, folder), scratch).collect())
     assert first == again
     assert len(first) > links.count()
+
+
+def test_requests_for_one_keyword_share_their_stored_answers(spark, scratch, monkeypatch):
+    monkeypatch.setattr(requests_plan, "ANSWER_PART", 7)
+    lines = [text for n in range(40) for text in (f"URL\thttp://h.example/{n}", "TEXT\tSpark", "TEXT\tspark")]
+    spark.createDataFrame([{"shard": 1, "line_no": n, "line": text} for n, text in enumerate(lines)],
+                          schemas.CORPUS_LINES).write.parquet(f"{scratch}/corpus_lines.parquet")
+    at = datetime(2020, 1, 1)
+    # Requests made up for the test; the last one is delivered twice.
+    log = [{"request_id": n, "ts": at, "received_at": at, "keyword": "SPARK", "mode": "scan",
+            "shards": None if n == 30 else [1, 1, 2]} for n in [*range(31), 30]]
+    spark.createDataFrame(log, schemas.SEARCH_REQUESTS).write.parquet(f"{scratch}/search_requests.parquet")
+    found = stream_requests.streaming_keyword_search(spark, scratch, f"{scratch}/out")
+    assert sorted(map(tuple, found.collect())) == sorted(
+        (request, f"http://h.example/{n}") for request in range(31) for n in range(40) for _ in range(2))
+    assert spark.read.parquet(f"{scratch}/out/answers").count() < 200
