@@ -22,6 +22,7 @@ GRAM_BITS = 16
 UNKNOWN = "und"
 ROUNDS = 12
 PENALTY = 8.0
+FITTED_BYTES = 1 << 19
 LETTERS = np.full(256, 32, "u1")
 LETTERS[[*range(97, 123), *range(128, 256)]] = [*range(97, 123), *range(128, 256)]
 LETTERS[65:91] = range(97, 123)
@@ -126,6 +127,31 @@ def mixture(text: np.ndarray, count: np.ndarray, odds: np.ndarray, texts: int) -
     return best, value
 
 
+def _predicted(batches: Iterator[pa.RecordBatch], languages: list[str], table: np.ndarray,
+               keep: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``identify``.  Fitting takes about forty times the bytes of a slice."""
+    for batch in slices(batches, limit=FITTED_BYTES):
+        column = batch.column("text")
+        text, gram, count = gram_counts(column)
+        shares = np.zeros((len(column), len(languages)))
+        if languages and len(text):
+            shares, _ = mixture(text, count, table[gram], len(column))
+        rows = []
+        for own, value in zip(shares, column):
+            if not languages or not any(map(str.isalpha, value.as_py())):
+                rows.append((UNKNOWN, 0.0, []))
+            elif not own.any():  # too short for a gram
+                rows.append((languages[0], 0.0, []))
+            else:
+                found = [languages[i] for i in np.argsort(-own, kind="stable") if own[i] > 0.01]
+                rows.append((found[0], min(1.0, float(own.max())), found))
+        names = ("lang_pred", "score", "languages")
+        types = (pa.string(), pa.float64(), pa.list_(pa.string()))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), *(pa.array(c, t) for c, t in zip(zip(*rows), types)),
+             *map(batch.column, keep)], names=["doc_id", *names, *keep])
+
+
 def identify(docs: DataFrame, languages: list[str], table: np.ndarray, id_col: str = "doc_id",
              text_col: str = "text", keep: Sequence[str] = ()) -> DataFrame:
     """One row per document: its main language, that language's share, and all languages found.
@@ -140,30 +166,9 @@ def identify(docs: DataFrame, languages: list[str], table: np.ndarray, id_col: s
     rows = id_and_text(docs, id_col, text_col, [c for c in keep if c != "text"])
     kept = "".join(f", `{c}` {rows.schema[c].dataType.simpleString()}" for c in keep)
 
-    def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            column = batch.column("text")
-            text, gram, count = gram_counts(column)
-            shares = np.zeros((len(column), len(languages)))
-            if languages and len(text):
-                shares, _ = mixture(text, count, model.value[gram], len(column))
-            rows = []
-            for own, value in zip(shares, column):
-                if not languages or not any(map(str.isalpha, value.as_py())):
-                    rows.append((UNKNOWN, 0.0, []))
-                elif not own.any():  # too short for a gram
-                    rows.append((languages[0], 0.0, []))
-                else:
-                    found = [languages[i] for i in np.argsort(-own, kind="stable") if own[i] > 0.01]
-                    rows.append((found[0], min(1.0, float(own.max())), found))
-            names = ("lang_pred", "score", "languages")
-            types = (pa.string(), pa.float64(), pa.list_(pa.string()))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *(pa.array(c, t) for c, t in zip(zip(*rows), types)),
-                 *map(batch.column, keep)], names=["doc_id", *names, *keep])
-
     return rows.mapInArrow(
-        predicted, "doc_id long, lang_pred string, score double, languages array<string>" + kept)
+        lambda batches: _predicted(batches, languages, model.value, keep),
+        "doc_id long, lang_pred string, score double, languages array<string>" + kept)
 
 
 def document_languages(spark: SparkSession, tables_dir: str, texts_per_language: int = 2000) -> DataFrame:

@@ -2,7 +2,10 @@
 
 import os
 import random
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from linkscope.llm import fingerprints, language
@@ -66,3 +69,17 @@ def test_a_text_may_mix_all_languages(spark):
     mixed = "".join(w * 20 * (n + 2) for n, w in enumerate(words.values()))
     row = language.identify(odd_documents(spark, [mixed]), languages, model).first()
     assert row.languages == ["five", "four", "three", "two", "one"] and abs(row.score - 6 / 20) < 0.02
+
+
+def test_memory_of_identification_follows_a_slice():
+    pick = random.Random(3)
+    words = ["".join(pick.choices("abcdefghij", k=7)) for _ in range(5000)]
+    texts = [" ".join(pick.choices(words, k=250)) for _ in range(2000)]
+    batch = pa.record_batch({"doc_id": range(len(texts)), "text": texts})
+    table = np.full((1 << language.GRAM_BITS, 4), 0.5)
+    tracemalloc.start()
+    try:
+        found = sum(len(b) for b in language._predicted(iter([batch]), list("abcd"), table, []))
+        assert found == len(texts) and tracemalloc.get_traced_memory()[1] < 60e6
+    finally:
+        tracemalloc.stop()
