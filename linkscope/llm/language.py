@@ -22,6 +22,7 @@ GRAM_BITS = 16
 UNKNOWN = "und"
 ROUNDS = 12
 PENALTY = 8.0
+COUNTED_BYTES = 1 << 20
 FITTED_BYTES = 1 << 19
 LETTERS = np.full(256, 32, "u1")
 LETTERS[[*range(97, 123), *range(128, 256)]] = [*range(97, 123), *range(128, 256)]
@@ -63,7 +64,7 @@ def learn_languages(docs: DataFrame, texts_per_language: int = 2000, id_col: str
     sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003 < part[F.col("lang")])
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, limit=COUNTED_BYTES):
             text, gram, count = gram_counts(batch.column("text"))
             lang = np.array([languages.index(x) for x in batch.column("lang").to_pylist()])
             sums = np.bincount(lang[text] << GRAM_BITS | gram, count, len(languages) << GRAM_BITS)

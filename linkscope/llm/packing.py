@@ -28,6 +28,7 @@ from linkscope.llm.inputs import documents, id_and_text, slices, stored, tokeniz
 from linkscope.llm.token_ids import encoder, read_definition
 
 SEQUENCE_LENGTH = 2048
+SLICE = 1 << 20
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, part int, rank long"
 PLACED = "doc_id long, piece int, start long, length long, ids_crc32 long, " \
          "sequence_id long, offset long"
@@ -53,7 +54,7 @@ def cut(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFram
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids_of = encoder(definition.value, drops_space=True)
         part, seen = TaskContext.get().partitionId(), defaultdict(int)
-        for batch in slices(batches):
+        for batch in slices(batches, limit=SLICE):
             rows = []
             texts = batch.column("text").to_pylist()
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), ids_of.encode(texts)):

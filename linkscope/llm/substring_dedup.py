@@ -25,9 +25,9 @@ from linkscope.llm.words import Words
 
 WINDOW = 13
 ANCHOR = 5
-SLICE = 2 << 20
+SLICE = 1 << 20
 SPREAD = 2000
-SHARD_WORDS = 1_000_000
+SHARD_WORDS = 250_000
 
 
 def anchor_runs(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
