@@ -109,3 +109,15 @@ def test_related_hosts_in_turns_equal_brute_force(spark, monkeypatch):
     assert {tuple(r) for r in found.collect()} == expected and found.count() == len(expected)
     turns = {path.rsplit("/", 2)[1] for path in found.inputFiles()}
     assert len(turns) > 3
+
+
+def test_changed_ranks_deal_out_the_matrix_once_for_all_rounds(spark, monkeypatch):
+    used, products = [], graph.partial_products_of
+    monkeypatch.setattr(graph, "partial_products_of",
+                        lambda matrix, vector: used.append((matrix, matrix.is_cached)) or products(matrix, vector))
+    links = spark.createDataFrame([(1, 2), (2, 3), (3, 1)], "src long, dst long")
+    added = spark.createDataFrame([(1, 3)], "src long, dst long")
+    start = spark.createDataFrame([(1, 1.0), (2, 1.0), (3, 1.0)], "id long, value double")
+    changes = graph.changed_ranks(graph.transition_matrix(links), links.unionByName(added), added, 1000, lambda k: start, 2, 0.0)
+    assert {r["id"]: r["change"] for r in changes.collect() if r["change"]} == {1: 0.5, 2: -0.5}
+    assert len({id(matrix) for matrix, _ in used}) == 2 and all(cached for _, cached in used)
