@@ -40,6 +40,13 @@ def test_other_readers(spark):
     assert [r[k].status for k in ["0.5\t", "x\ta"]] == ["skipped", "invalid"]
 
 
+def test_lines_are_split_once(spark):
+    lines = spark.range(3).selectExpr("concat_ws('\t', id, id, id / 2) AS line")
+    for rows in (text.kept(text.parse_matrix(lines), "dst", "src", "weight"), text.invalid(text.parse_matrix(lines), "line")):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("split(") == 1
+
+
 def test_write_tsv_round_trip_and_refusal(spark, scratch):
     ranked = spark.createDataFrame([(1.0e-4, "a"), (0.5, "b"), (None, "c"), (0.25, None), (2.0, "")],
                                    "rank DOUBLE, url STRING")
