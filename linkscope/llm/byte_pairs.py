@@ -29,7 +29,7 @@ def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id",
     definition = docs.sparkSession.sparkContext.broadcast(read_definition(tokenizer))
 
     def ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        of = encoder(definition.value, drops_space=False)
+        of = encoder(definition, drops_space=False)
         for batch in slices(batches):
             found = of.encode(batch.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays(

@@ -34,7 +34,7 @@ from linkscope.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small
 
 SHINGLE = 3
 PERCENT = 90
-SLICE = 1 << 19
+SLICE = 1 << 18
 MOST_DEALS = 64
 LARGE_FAMILY = 64
 FAMILY_SAMPLE = 16
@@ -183,13 +183,28 @@ def _similar(percent: int):
     return rows
 
 
-def _each_shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "shingles"):
-        sets = [np.frombuffer(x.as_buffer(), "i8") for x in batch.column("shingles")]
-        owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("other_id").take(pa.array(owner)), pa.array(np.concatenate(sets))],
-            names=["other_id", "shingle"])
+def _common_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per leader the shingles that several of the given sets have, from the rarest on.
+
+    Sets of one leader follow each other, so that a task holds no more than one family.
+    """
+    def common(leader: int, sets: list[np.ndarray]) -> pa.RecordBatch:
+        shingles, counts = np.unique(np.concatenate(sets), return_counts=True)
+        shingles, counts = shingles[counts > 1], counts[counts > 1]
+        return pa.RecordBatch.from_arrays(
+            [pa.array([leader], pa.int64()), pa.array([shingles[np.argsort(counts, kind="stable")]], pa.list_(pa.int64()))],
+            names=["other_id", "common"])
+
+    leader, sets = None, []
+    for batch in batches:
+        for other_id, own in zip(batch.column("other_id").to_pylist(), batch.column("shingles")):
+            if other_id != leader and sets:
+                yield common(leader, sets)
+                sets = []
+            leader = other_id
+            sets.append(np.frombuffer(own.as_buffer(), "i8"))
+    if sets:
+        yield common(leader, sets)
 
 
 def leading_differences(own: np.ndarray, leader: np.ndarray, percent: int,
@@ -289,9 +304,8 @@ def _links(docs: DataFrame, copies: DataFrame, words: int, percent: int) -> Data
     sample = followers.where(F.col("partners") >= LARGE_FAMILY) \
         .where(F.pmod(F.xxhash64("doc_id", "other_id"), "partners") < FAMILY_SAMPLE)
     common = sets.join(broadcast_if_small(sample), "doc_id").select("other_id", "shingles") \
-        .mapInArrow(_each_shingle, "other_id long, shingle long") \
-        .groupBy("other_id", "shingle").agg(F.count("*").alias("n")).where("n > 1") \
-        .groupBy("other_id").agg(F.sort_array(F.collect_list(F.struct("n", "shingle")))["shingle"].alias("common"))
+        .repartition("other_id").sortWithinPartitions("other_id") \
+        .mapInArrow(_common_shingles, "other_id long, common array<long>")
     near = stored(with_sets(followers).join(stored(common, "common"), "other_id", "left")
                   .select("doc_id", "other_id", "partners", "shingles", "other_shingles", "common")
                   .mapInArrow(_to_leader(percent), "doc_id long, other_id long, linked boolean, distance int, "

@@ -29,7 +29,7 @@ from linkscope.llm.inputs import documents, id_and_text, slices, stored, stored_
 from linkscope.llm.words import Words, mix
 
 LEAST_WORDS = 10
-SLICE = 1 << 20
+SLICE = 1 << 18
 STEP = np.uint64(0xD1342543DE82EF95)
 BACK = np.uint64(pow(int(STEP), -1, 2**64))
 

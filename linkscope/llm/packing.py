@@ -52,7 +52,7 @@ def cut(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFram
     end = np.array([end_id], "<u4").tobytes()
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of = encoder(definition.value, drops_space=True)
+        ids_of = encoder(definition, drops_space=True)
         part, seen = TaskContext.get().partitionId(), defaultdict(int)
         for batch in slices(batches, limit=SLICE):
             rows = []

@@ -18,8 +18,10 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from weakref import WeakKeyDictionary
 
 import numpy as np
+from pyspark import Broadcast
 from tokenizers import Tokenizer
 
 LEAF = 8192
@@ -209,15 +211,18 @@ def _agree_right(right: _Piece, j: int, window: _Piece, tokens: int = 4) -> tupl
     return None
 
 
-_ENCODERS: dict[tuple[str, bool], TextEncoder] = {}
+_ENCODERS: WeakKeyDictionary[Broadcast, TextEncoder] = WeakKeyDictionary()
 
 
-def encoder(definition: str, drops_space: bool) -> TextEncoder:
-    """The worker's encoder for a tokenizer; what it remembers serves all its tasks."""
-    key = (definition, drops_space)
-    if key not in _ENCODERS:
-        _ENCODERS[key] = TextEncoder(definition, drops_space)
-    return _ENCODERS[key]
+def encoder(definition: Broadcast, drops_space: bool) -> TextEncoder:
+    """The worker's encoder for a tokenizer; what it remembers serves all tasks of a query.
+
+    Spark takes the definition from a worker that goes on to other work.  The encoder goes with
+    it, so that the memory is free for the next step.
+    """
+    if definition not in _ENCODERS:
+        _ENCODERS[definition] = TextEncoder(definition.value, drops_space)
+    return _ENCODERS[definition]
 
 
 def read_definition(path: str) -> str:

@@ -5,6 +5,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from linkscope.llm import exact_dedup, jaccard_join, line_dedup, substring_dedup
@@ -67,6 +68,15 @@ def test_similar_sets_list_a_common_difference_from_their_leader(percent):
     assert several > 100
 
 
+def test_common_shingles_take_one_row_a_family():
+    families = {5: [[1, 2, 3], [2, 3, 4], [3, 9]], 7: [[1], [2]]}
+    rows = [(leader, np.array(x, "i8").tobytes()) for leader, sets in families.items() for x in sets]
+    batches = [pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*part), (pa.int64(), pa.binary()))],
+                                          names=["other_id", "shingles"]) for part in (rows[:2], rows[2:])]
+    found = [row for batch in jaccard_join._common_shingles(iter(batches)) for row in batch.to_pylist()]
+    assert found == [{"other_id": 5, "common": [2, 3]}, {"other_id": 7, "common": []}]
+
+
 @pytest.mark.parametrize("words, percent", [(3, 90), (1, 80)])
 def test_similar_documents_equal_brute_force(spark, words, percent):
     texts = edited_texts(6, 250)

@@ -1,7 +1,9 @@
 """Token ids, packing, round trips and piece counts against the tokenizers library."""
 
+import gc
 import json
 import random
+import weakref
 import zlib
 
 import numpy as np
@@ -32,6 +34,15 @@ def test_ids_equal_the_library(name, drops_space):
         assert token_ids.encode_long(library, text, leaf=12) == library.encode(text, add_special_tokens=False).ids
 
 
+def test_an_encoder_goes_with_its_definition(spark):
+    definition = spark.sparkContext.broadcast(token_ids.read_definition(tokenizer_file("word_bpe_49k.json")))
+    first = weakref.ref(token_ids.encoder(definition, drops_space=True))
+    assert token_ids.encoder(definition, drops_space=True) is first()
+    del definition
+    gc.collect()
+    assert first() is None
+
+
 def test_packing_places_every_piece_without_gaps(spark):
     rows = [None, "", "word " * 900, *texts(3, 120), "same text", "same text"]
     tokenizer = tokenizer_file("word_bpe_49k.json")
